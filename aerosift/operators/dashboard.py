@@ -193,3 +193,56 @@ def country_summary(mart: DataFrame) -> DataFrame:
 def pm25_aqi_rows(mart: DataFrame) -> DataFrame:
     return mart.select("window_start", "sensor_index", "pm2_5_avg", "aqi",
                        aqi_category(F.col("aqi")).alias("category"))
+
+
+# Reference SQL (DuckDB dialect) for the dashboard cards, over the mart chain.
+def _over_mart(select: str) -> str:
+    from aerosift.operators.mart import AIR_QUALITY_MART_SQL
+
+    return f"WITH mart AS ({AIR_QUALITY_MART_SQL}) {select}"
+
+
+CITY_AQI_SQL = """SELECT country_code, admin_area, city, avg(aqi) AS avg_aqi,
+  count(DISTINCT sensor_index) AS sensors, count(*) AS rows FROM mart GROUP BY ALL"""
+
+HIGHEST_AQI_CITIES_SQL = _over_mart(f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_aqi DESC, country_code, admin_area, city) AS INTEGER) AS rank,
+       country_code, admin_area, city, avg_aqi, sensors, rows
+FROM ({CITY_AQI_SQL}) ORDER BY rank LIMIT 10""")
+
+LOWEST_AQI_CITIES_SQL = _over_mart(f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_aqi ASC, country_code, admin_area, city) AS INTEGER) AS rank,
+       country_code, admin_area, city, avg_aqi, sensors, rows
+FROM ({CITY_AQI_SQL}) ORDER BY rank LIMIT 10""")
+
+AVERAGE_AQI_SQL = _over_mart("SELECT avg(aqi) AS avg_aqi, count(*) AS rows FROM mart")
+ACTIVE_SENSOR_COUNT_SQL = _over_mart("SELECT count(DISTINCT sensor_index) AS sensors FROM mart")
+TOTAL_MEASUREMENTS_SQL = _over_mart(
+    "SELECT CAST(coalesce(sum(measurements), 0) AS BIGINT) AS measurements FROM mart")
+
+EXCEEDANCES_BY_CITY_SQL = _over_mart("""
+SELECT country_code, admin_area, city, CAST(sum(exceed_35_cnt) AS BIGINT) AS exceedances,
+       CAST(sum(measurements) AS BIGINT) AS measurements, count(DISTINCT sensor_index) AS sensors,
+       sum(exceed_35_cnt) / sum(measurements) AS exceed_share
+FROM mart GROUP BY ALL HAVING sum(exceed_35_cnt) > 0""")
+
+SENSOR_MAP_POINTS_SQL = _over_mart("""
+SELECT sensor_index, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+       any_value(city) AS city, any_value(admin_area) AS admin_area,
+       any_value(country_code) AS country_code, max(window_start) AS latest_window_start,
+       arg_max(aqi, window_start) AS latest_aqi, avg(aqi) AS avg_aqi
+FROM mart GROUP BY sensor_index""")
+
+COUNTRY_SUMMARY_SQL = _over_mart("""
+SELECT country_code, count(DISTINCT sensor_index) AS sensors,
+       count(DISTINCT (admin_area, city)) AS cities, CAST(sum(measurements) AS BIGINT) AS measurements,
+       CAST(sum(exceed_35_cnt) AS BIGINT) AS exceedances, avg(aqi) AS avg_aqi, max(aqi) AS max_aqi
+FROM mart GROUP BY country_code""")
+
+AQI_CATEGORY_DISTRIBUTION_SQL = _over_mart("""
+SELECT category, count(*) AS sensors, count(*) / sum(count(*)) OVER () AS share FROM (
+  SELECT CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Moderate'
+    WHEN aqi <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN aqi <= 200 THEN 'Unhealthy'
+    WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS category
+  FROM (SELECT sensor_index, arg_max(aqi, window_start) AS aqi FROM mart GROUP BY sensor_index))
+GROUP BY category""")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.aqi import aqi_from_tenths, mean_tenths, micro_units
 from aerosift.functions.timeparts import WINDOW_SECONDS, window_start
+from aerosift.operators.quality import VALID_READINGS_SQL
 from aerosift.schemas import MART_COLUMNS
 
 
@@ -86,3 +87,62 @@ def build_mart(valid: DataFrame, sensors: DataFrame, locations: DataFrame,
 
 def mart_columns(df: DataFrame) -> DataFrame:
     return df.select(*MART_COLUMNS)
+
+
+# The whole mart chain in SQL (DuckDB dialect) over raw_readings and places, with
+# the nearest place found by brute force.  Tests compare the Spark plan with it.
+AIR_QUALITY_MART_SQL = f"""
+WITH valid AS ({VALID_READINGS_SQL}),
+w AS (
+  SELECT *, to_timestamp((epoch_us(time_stamp) // 1800000000) * 1800) AS window_start FROM valid
+),
+sensors AS (
+  SELECT sensor_index, confidence FROM (
+    SELECT sensor_index, confidence,
+           row_number() OVER (PARTITION BY sensor_index ORDER BY record_id) AS rn FROM valid)
+  WHERE rn = 1
+),
+points AS (
+  SELECT sensor_index, latitude, longitude FROM (
+    SELECT sensor_index, latitude, longitude,
+           row_number() OVER (PARTITION BY sensor_index ORDER BY window_start, record_id DESC) AS rn
+    FROM w)
+  WHERE rn = 1
+),
+geo AS (
+  SELECT sensor_index, latitude, longitude, place_id, city, admin_area, country_code FROM (
+    SELECT p.sensor_index, p.latitude, p.longitude, pl.place_id, pl.name AS city,
+           pl.admin1 AS admin_area, pl.cc AS country_code,
+           row_number() OVER (PARTITION BY p.sensor_index ORDER BY
+             (pl.lat - p.latitude) * (pl.lat - p.latitude) + (pl.lon - p.longitude) * (pl.lon - p.longitude),
+             pl.place_id) AS rn
+    FROM points p, places pl)
+  WHERE rn = 1
+),
+stats AS (
+  SELECT window_start, sensor_index, count(*) AS measurements,
+         avg(pm2_5) AS pm2_5_avg, avg(pm2_5_a) AS pm2_5_a_avg, avg(pm2_5_b) AS pm2_5_b_avg,
+         avg(pm2_5_alt) AS pm2_5_alt_avg, max(pm2_5) AS pm2_5_max, min(pm2_5) AS pm2_5_min,
+         count(*) FILTER (WHERE pm2_5 > 35) AS exceed_35_cnt,
+         avg(pm1_0) AS pm1_0_avg, avg(pm10_0) AS pm10_0_avg, avg(temperature) AS temperature_avg,
+         avg(humidity) AS humidity_avg, avg(pressure) AS pressure_avg,
+         sum(CAST(round(pm2_5 * 1000000) AS BIGINT)) // (100000 * count(*)) AS t
+  FROM w GROUP BY window_start, sensor_index
+)
+SELECT s.window_start, s.window_start + INTERVAL 30 MINUTE AS window_end, s.sensor_index,
+       g.city, g.admin_area, g.country_code, g.latitude, g.longitude,
+       s.measurements, s.pm2_5_avg, s.pm2_5_a_avg, s.pm2_5_b_avg, s.pm2_5_alt_avg,
+       s.pm2_5_max, s.pm2_5_min, s.exceed_35_cnt, s.pm1_0_avg, s.pm10_0_avg,
+       s.temperature_avg, s.humidity_avg, s.pressure_avg,
+       CAST(se.confidence AS DOUBLE) AS confidence_avg,
+       CAST(CASE
+         WHEN t BETWEEN 0 AND 120 THEN 0 + round_even(CAST(50 * (t - 0) AS DOUBLE) / 120, 0)
+         WHEN t BETWEEN 121 AND 354 THEN 51 + round_even(CAST(49 * (t - 121) AS DOUBLE) / 233, 0)
+         WHEN t BETWEEN 355 AND 554 THEN 101 + round_even(CAST(49 * (t - 355) AS DOUBLE) / 199, 0)
+         WHEN t BETWEEN 555 AND 1504 THEN 151 + round_even(CAST(49 * (t - 555) AS DOUBLE) / 949, 0)
+         WHEN t BETWEEN 1505 AND 2504 THEN 201 + round_even(CAST(99 * (t - 1505) AS DOUBLE) / 999, 0)
+         WHEN t BETWEEN 2505 AND 3504 THEN 301 + round_even(CAST(99 * (t - 2505) AS DOUBLE) / 999, 0)
+         WHEN t BETWEEN 3505 AND 5004 THEN 401 + round_even(CAST(99 * (t - 3505) AS DOUBLE) / 1499, 0)
+         ELSE 0 END AS INTEGER) AS aqi
+FROM stats s JOIN sensors se USING (sensor_index) JOIN geo g USING (sensor_index)
+"""

@@ -78,3 +78,12 @@ def reject_rate_by_sensor(raw: DataFrame) -> DataFrame:
         "top_rule",
     )
 
+
+
+VALID_READINGS_SQL = f"""
+SELECT record_id, time_stamp, sensor_index, name, location_type, latitude, longitude,
+       channel_flags, confidence, humidity, temperature, pressure, pm1_0, pm2_5, pm2_5_a,
+       pm2_5_b, pm2_5_alt, pm10_0
+FROM raw_readings
+WHERE {rules.VALID_READING_SQL_PREDICATE}
+"""
