@@ -55,7 +55,9 @@ def assemble_mart(stats: DataFrame, sensors: DataFrame, locations: DataFrame,
         locations.select("sensor_index", "city", "admin_area", "country_code", "latitude", "longitude"),
         "sensor_index",
     )
-    joined = stats.join(dims, "sensor_index")
+    # The AQI's truncated mean in tenths is computed once, in its own projection.
+    joined = stats.join(dims, "sensor_index").withColumn(
+        "pm2_5_tenths", mean_tenths(F.col("pm2_5_sum_micro"), F.col("measurements")))
 
     def dbl(c: str):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
@@ -72,7 +74,7 @@ def assemble_mart(stats: DataFrame, sensors: DataFrame, locations: DataFrame,
         F.coalesce(F.col("exceed_35_cnt"), F.lit(0)).cast("bigint").alias("exceed_35_cnt"),
         dbl("pm1_0_avg"), dbl("pm10_0_avg"), dbl("temperature_avg"), dbl("humidity_avg"),
         dbl("pressure_avg"), F.coalesce(F.col("confidence").cast("double"), F.lit(0.0)).alias("confidence_avg"),
-        aqi_from_tenths(mean_tenths(F.col("pm2_5_sum_micro"), F.col("measurements"))).alias("aqi"),
+        aqi_from_tenths(F.col("pm2_5_tenths")).alias("aqi"),
     ]
     if keep_sums:
         cols.append(F.col("pm2_5_sum_micro"))

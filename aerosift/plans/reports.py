@@ -304,3 +304,12 @@ def mart_replay_check(spark: SparkSession, root: str, on_time_seconds: int = 360
     raw = read_table(spark, root, "raw_readings")
     places = read_table(spark, root, "places")
     return replay.mart_replay_check(raw, places, on_time_seconds)
+
+
+def poll_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """One poll round over the watch list.  Without network access every request
+    fails to connect and is recorded as such; pass an ``HttpTransport`` to
+    ``aerosift.sources.polling.poll_sensors`` to reach the API."""
+    from aerosift.sources import polling
+
+    return polling.poll_sensors(read_table(spark, root, "watched_sensors"), polling.OfflineTransport())
