@@ -132,3 +132,41 @@ def watch_list_coverage(watched: DataFrame, polls: DataFrame, raw: DataFrame) ->
         raw_rows.alias("raw_rows"),
         F.when(~watched_c, "unwatched").when(raw_rows == 0, "silent").otherwise("ok").alias("status"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by tests.
+STALE_SENSORS_SQL = """
+SELECT sensor_index, count(*) AS rows,
+       count(*) FILTER (WHERE lag > 3600) AS stale_rows,
+       count(*) FILTER (WHERE lag > 3600) / count(*) AS stale_share,
+       max(lag) AS max_lag_seconds
+FROM (SELECT sensor_index,
+             CAST(floor((epoch_us(time_stamp) - epoch_us(data_time_stamp)) / 1000000) AS BIGINT) AS lag
+      FROM raw_readings WHERE sensor_index IS NOT NULL)
+GROUP BY sensor_index HAVING count(*) FILTER (WHERE lag > 3600) > 0"""
+
+TOP_REPORTING_SENSORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, sensor_index) AS INTEGER) AS rank, sensor_index, rows,
+       rows / sum(rows) OVER () AS share
+FROM (SELECT sensor_index, count(*) AS rows FROM raw_readings WHERE sensor_index IS NOT NULL GROUP BY ALL)
+ORDER BY rank LIMIT 10"""
+
+RELOADED_DOCUMENTS_SQL = """
+SELECT doc_id, count(*) AS loads, min(record_id) AS kept_record_id,
+       list_sort(list(record_id))[2:] AS extra_record_ids,
+       min(load_ts) AS first_load_ts, max(load_ts) AS last_load_ts
+FROM raw_readings GROUP BY doc_id HAVING count(*) > 1"""
+
+WATCH_LIST_COVERAGE_SQL = """
+WITH ids AS (SELECT sensor_id FROM watched_sensors
+             UNION SELECT sensor_index FROM raw_readings WHERE sensor_index IS NOT NULL),
+p AS (SELECT sensor_id, count(*) AS polls, count(*) FILTER (WHERE status = 200) AS ok_polls
+      FROM poll_responses GROUP BY ALL),
+r AS (SELECT sensor_index AS sensor_id, count(*) AS raw_rows FROM raw_readings
+      WHERE sensor_index IS NOT NULL GROUP BY ALL)
+SELECT i.sensor_id, w.sensor_id IS NOT NULL AS watched, coalesce(p.polls, 0) AS polls,
+       coalesce(p.ok_polls, 0) AS ok_polls, coalesce(r.raw_rows, 0) AS raw_rows,
+       CASE WHEN w.sensor_id IS NULL THEN 'unwatched' WHEN coalesce(r.raw_rows, 0) = 0 THEN 'silent'
+            ELSE 'ok' END AS status
+FROM ids i LEFT JOIN watched_sensors w USING (sensor_id) LEFT JOIN p USING (sensor_id)
+LEFT JOIN r USING (sensor_id)"""

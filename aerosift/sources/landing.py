@@ -103,3 +103,27 @@ def poll_success_rate(polls: DataFrame, watched: DataFrame) -> DataFrame:
                 "rate_limited", "not_found", "transport",
                 (F.col("ok") / F.col("polls")).cast("double").alias("success_rate"))
     )
+
+
+# Reference SQL (DuckDB dialect) over poll_responses, used by tests.
+CLASSIFY_FETCH_FAILURES_SQL = """
+SELECT sensor_id, polled_at, status,
+       CASE WHEN status IS NULL AND starts_with(coalesce(error, ''), 'ConnectionError') THEN 'connection'
+            WHEN status IS NULL AND contains(lower(coalesce(error, '')), 'timed out') THEN 'timeout'
+            WHEN status IS NULL THEN 'request'
+            WHEN status = 400 THEN 'bad_request' WHEN status = 403 THEN 'forbidden'
+            WHEN status = 404 THEN 'not_found' WHEN status = 429 THEN 'rate_limited'
+            ELSE 'http_other' END AS failure_class,
+       error
+FROM poll_responses WHERE status IS NULL OR status <> 200"""
+
+POLL_SUCCESS_RATE_SQL = """
+SELECT sensor_id, CAST(polled_at AS DATE) AS day, count(*) AS polls,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) - count(*) FILTER (WHERE status = 200) AS failed,
+       count(*) FILTER (WHERE status = 429) AS rate_limited,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status IS NULL) AS transport,
+       count(*) FILTER (WHERE status = 200) / count(*) AS success_rate
+FROM poll_responses WHERE sensor_id IN (SELECT sensor_id FROM watched_sensors)
+GROUP BY ALL"""

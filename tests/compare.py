@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -26,13 +27,21 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(col.dt, "tz", None) is not None:
                 col = col.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = col.astype("datetime64[us]")
+        elif col.dtype == object and any(isinstance(v, dt.date) for v in col if v is not None):
+            out[c] = pd.to_datetime(col).astype("datetime64[us]")
         elif col.dtype == object:
             out[c] = col.map(lambda v: tuple(v) if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, str) else v)
     return out
 
 
+def _is_null(v) -> bool:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def _key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if _is_null(v):
         return (0, "")
     return (1, str(v) if not isinstance(v, (int, float)) else f"{float(v):020.6f}")
 
@@ -46,12 +55,9 @@ def rows_equal(spark_df, con, sql: str, rel: float = 1e-9) -> None:
     w = sorted(want.itertuples(index=False, name=None), key=lambda r: [_key(v) for v in r])
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or (isinstance(x, float) and math.isnan(x)):
-                    assert (x is None or math.isnan(x)) and (y is None or (isinstance(y, float) and math.isnan(y))), (a, b)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (a, b)
-            elif pd.isna(x) if not isinstance(x, tuple) else False:
-                assert pd.isna(y), (a, b)
+            if _is_null(x) or _is_null(y):
+                assert _is_null(x) and _is_null(y), (a, b)
+            elif isinstance(x, float) or isinstance(y, float):
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
