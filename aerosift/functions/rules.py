@@ -75,18 +75,19 @@ def failed_rules() -> Column:
 
 
 # The same eighteen rules in SQL over raw_readings (DuckDB dialect); used by tests
-# to check the Spark predicates against an independent engine.
+# to check the Spark predicates against an independent engine.  NaN is excluded
+# as "neither finite nor infinite", which also catches non-canonical NaN bits.
 VALID_READING_SQL_PREDICATE = """coalesce(
     record_id > 0 AND sensor_index > 0 AND length(name) <= 64 AND location_type IN (0, 1)
-    AND NOT isnan(latitude) AND latitude BETWEEN -90 AND 90
-    AND NOT isnan(longitude) AND longitude BETWEEN -180 AND 180
+    AND (isfinite(latitude) OR isinf(latitude)) AND latitude BETWEEN -90 AND 90
+    AND (isfinite(longitude) OR isinf(longitude)) AND longitude BETWEEN -180 AND 180
     AND channel_flags >= 0 AND confidence BETWEEN 60 AND 100 AND humidity BETWEEN 0 AND 100
     AND temperature BETWEEN -76 AND 176
-    AND NOT isnan(pressure) AND pressure > 0
-    AND NOT isnan(pm1_0) AND pm1_0 >= 0
-    AND NOT isnan(pm2_5) AND pm2_5 BETWEEN 0 AND 500
-    AND NOT isnan(pm2_5_a) AND pm2_5_a BETWEEN 0 AND 500
-    AND NOT isnan(pm2_5_b) AND pm2_5_b BETWEEN 0 AND 500
-    AND NOT isnan(pm2_5_alt) AND pm2_5_alt BETWEEN 0 AND 500
-    AND NOT isnan(pm10_0) AND pm10_0 >= 0
+    AND (isfinite(pressure) OR isinf(pressure)) AND pressure > 0
+    AND (isfinite(pm1_0) OR isinf(pm1_0)) AND pm1_0 >= 0
+    AND (isfinite(pm2_5) OR isinf(pm2_5)) AND pm2_5 BETWEEN 0 AND 500
+    AND (isfinite(pm2_5_a) OR isinf(pm2_5_a)) AND pm2_5_a BETWEEN 0 AND 500
+    AND (isfinite(pm2_5_b) OR isinf(pm2_5_b)) AND pm2_5_b BETWEEN 0 AND 500
+    AND (isfinite(pm2_5_alt) OR isinf(pm2_5_alt)) AND pm2_5_alt BETWEEN 0 AND 500
+    AND (isfinite(pm10_0) OR isinf(pm10_0)) AND pm10_0 >= 0
     AND time_stamp IS NOT NULL, false)"""

@@ -122,17 +122,22 @@ def pm25_next_window_forecast(mart: DataFrame, holdout_start=None) -> DataFrame:
     )
 
 
-def score_forecast(mart: DataFrame, holdout_start) -> DataFrame:
-    """Mean absolute error on windows from ``holdout_start`` on, model versus persistence."""
+def score_forecast(mart: DataFrame, holdout_days: int = 3) -> DataFrame:
+    """Held-out accuracy of the window forecast: model versus persistence, mean absolute error.
+
+    The model is fitted on windows before the last ``holdout_days`` of the
+    mart and scored on the windows after, against persistence (next window
+    equals this one), the baseline any forecast must beat.
+    """
     from pyspark.ml.feature import VectorAssembler
 
     feats = forecast_features(mart)
-    model = fit_forecast_model(feats.where(F.col("window_start") < F.lit(holdout_start).cast("timestamp")))
+    cut = mart.select(F.max("window_start") - F.expr(f"INTERVAL {int(holdout_days)} DAYS")).first()[0]
+    model = fit_forecast_model(feats.where(F.col("window_start") < F.lit(cut)))
     test = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(
-        feats.where((F.col("window_start") >= F.lit(holdout_start).cast("timestamp"))
-                    & F.col("target").isNotNull()))
+        feats.where((F.col("window_start") >= F.lit(cut)) & F.col("target").isNotNull()))
     return model.transform(test).agg(
-        F.count(F.lit(1)).alias("windows"),
+        F.count(F.lit(1)).cast("bigint").alias("windows"),
         F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("target"))).alias("model_mae"),
         F.avg(F.abs(F.col("lag0") - F.col("target"))).alias("persistence_mae"),
     )

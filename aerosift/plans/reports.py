@@ -230,6 +230,10 @@ def pm25_next_window_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.pm25_next_window_forecast(_mart(spark, root))
 
 
+def pm25_forecast_accuracy(spark: SparkSession, root: str, holdout_days: int = 3) -> DataFrame:
+    return models.score_forecast(_mart(spark, root), holdout_days)
+
+
 def exceedance_episodes(spark: SparkSession, root: str) -> DataFrame:
     return episodes.exceedance_episodes(_mart(spark, root))
 
