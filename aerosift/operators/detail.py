@@ -80,6 +80,28 @@ def upsert_values(target: DataFrame, batch: DataFrame, value_columns: tuple[str,
     )
 
 
+def upsert_measurements(records: DataFrame, weather: DataFrame, particles: DataFrame,
+                        batch: DataFrame) -> DataFrame:
+    """Fold a batch of corrected readings into the weather and particle tables.
+
+    New record ids are inserted; known ids take every weather and particle value
+    of the batch but keep their stored time (records never change) and their
+    first load_ts.  ``updated`` marks ids that were in the batch.  Output: one
+    row per record with its time, values, ``updated`` and ``load_ts``.
+    """
+    b = batch if "load_ts" in batch.columns else batch.withColumn("load_ts", F.current_timestamp())
+    w = upsert_values(weather, b.select("record_id", *WEATHER_COLUMNS, "load_ts"), WEATHER_COLUMNS)
+    p = upsert_values(particles, b.select("record_id", *PARTICLE_COLUMNS, "load_ts"), PARTICLE_COLUMNS)
+    new_records = b.select("record_id", "time_stamp").join(records.select("record_id"), "record_id", "left_anti")
+    times = records.select("record_id", "time_stamp").unionByName(new_records)
+    return (
+        times.join(w.withColumnRenamed("load_ts", "w_load_ts"), "record_id")
+        .join(p.drop("updated"), "record_id")
+        .select("record_id", "time_stamp", *WEATHER_COLUMNS, *PARTICLE_COLUMNS, "updated",
+                F.col("w_load_ts").alias("load_ts"))
+    )
+
+
 def first_window_coordinates(valid: DataFrame) -> DataFrame:
     """Per sensor, its coordinates in its first 30-minute window (last row of that window).
 

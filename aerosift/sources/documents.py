@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, seconds_between, utc_date, window_start
 
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -108,11 +109,15 @@ def quarantine_malformed_documents(docs: DataFrame) -> DataFrame:
     return with_shape(docs).where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
 
 
-def flatten_parsed(shaped: DataFrame) -> DataFrame:
-    """Flatten well-formed parsed documents into the typed raw columns."""
+def typed_documents(shaped: DataFrame) -> DataFrame:
+    """Parsed documents as the typed raw columns plus ``landed_at`` and ``reason``.
+
+    Every document is kept; a malformed one has its ``reason`` set.  Parsing
+    once here lets a loader write raw rows and quarantine from one pass.
+    """
     fields = [_typed("v", f'$.sensor["{src}"]', t).alias(dst) for src, dst, t in SENSOR_FIELDS]
-    return shaped.where(F.col("reason").isNull()).select(
-        "doc_id",
+    return shaped.select(
+        "doc_id", "landed_at", "reason",
         _typed("v", "$.api_version", "string").alias("api_version"),
         epoch_to_timestamp(epoch_field("v", "$.time_stamp")).alias("time_stamp"),
         epoch_to_timestamp(epoch_field("v", "$.data_time_stamp")).alias("data_time_stamp"),
@@ -120,6 +125,14 @@ def flatten_parsed(shaped: DataFrame) -> DataFrame:
     )
 
 
+FLAT_COLUMNS = tuple(schemas.FLAT_DOCUMENTS.fieldNames())
+
+
+def flatten_parsed(shaped: DataFrame) -> DataFrame:
+    """Flatten well-formed parsed documents into the typed raw columns."""
+    return typed_documents(shaped).where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
+
+
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """One typed raw row per distinct well-formed document."""
     return flatten_parsed(with_shape(docs))

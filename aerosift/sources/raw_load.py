@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, utc_date, window_start
-from aerosift.sources.documents import epoch_to_timestamp, flatten_parsed, usable_time_stamp, with_shape
+from aerosift.sources.documents import (
+    FLAT_COLUMNS, epoch_to_timestamp, typed_documents, usable_time_stamp, with_shape,
+)
 from aerosift.sources.tables import read_or_empty
 
 RAW_COLUMNS = tuple(schemas.RAW_READINGS.fieldNames())
@@ -41,15 +44,17 @@ def assign_serial_ids(df: DataFrame, ts_col: str = "time_stamp", tiebreak: str =
 
 
 def prepare_raw_rows(docs: DataFrame, existing_raw: DataFrame | None = None,
-                     load_ts: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                     load_ts: Column | None = None, typed: DataFrame | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
     """Typed raw rows for the documents not loaded yet, and the quarantined documents.
 
     Each distinct doc_id yields at most one row; ids continue after the largest
-    stored record_id (a scalar subquery, no driver round trip).
+    stored record_id (a scalar subquery, no driver round trip).  ``typed`` is
+    ``typed_documents(with_shape(docs))`` when the caller already has it.
     """
-    shaped = with_shape(docs)
-    quarantined = shaped.where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
-    flat = flatten_parsed(shaped)
+    typed = typed if typed is not None else typed_documents(with_shape(docs))
+    quarantined = typed.where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
+    flat = typed.where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
     start_after: Column | int = 0
     if existing_raw is not None:
         flat = flat.join(existing_raw.select("doc_id"), "doc_id", "left_anti")
@@ -75,13 +80,17 @@ def append_raw(spark: SparkSession, docs: DataFrame, raw_path: str, quarantine_p
     from pyspark.sql import Observation
 
     existing = read_or_empty(spark, raw_path, _with_date(schemas.RAW_READINGS))
-    rows, quarantined = prepare_raw_rows(docs, existing.drop("date"), load_ts)
+    # Parse each body once for both writes: only typed fields and the reason are
+    # kept (not the body or its VARIANT), and released after the writes.
+    typed = typed_documents(with_shape(docs)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, quarantined = prepare_raw_rows(docs, existing.drop("date"), load_ts, typed=typed)
     q_obs, w_obs = Observation("quarantined"), Observation("written")
     quarantined = quarantined.observe(q_obs, F.count(F.lit(1)).alias("n"))
     known_q = read_or_empty(spark, quarantine_path, schemas.QUARANTINE)
     quarantined.join(known_q.select("doc_id"), "doc_id", "left_anti").write.mode("append").parquet(quarantine_path)
     out = rows.withColumn("date", utc_date("time_stamp")).observe(w_obs, F.count(F.lit(1)).alias("n"))
     out.write.mode("append").partitionBy("date").parquet(raw_path)
+    typed.unpersist()
     return {"documents_quarantined": int(q_obs.get.get("n", 0)), "raw_written": int(w_obs.get.get("n", 0))}
 
 
