@@ -87,3 +87,16 @@ SELECT record_id, time_stamp, sensor_index, name, location_type, latitude, longi
 FROM raw_readings
 WHERE {rules.VALID_READING_SQL_PREDICATE}
 """
+
+
+def scan_raw_window(raw: DataFrame, start, end) -> DataFrame:
+    """Raw rows with ``start <= time_stamp < end`` (half-open, unlike ``between``).
+
+    On a raw table partitioned by ``date`` the same bounds are applied to the
+    partition column, so only the touched days are listed and read.
+    """
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    out = raw
+    if "date" in raw.columns:
+        out = out.where((F.col("date") >= utc_date(lo)) & (F.col("date") <= utc_date(hi)))
+    return out.where((F.col("time_stamp") >= lo) & (F.col("time_stamp") < hi))

@@ -74,6 +74,19 @@ class OfflineTransport:
         return Response(None, None, "ConnectionError: network unavailable on this host")
 
 
+@dataclass(frozen=True)
+class ScriptedTransport:
+    """Answers from a fixed table ``((sensor_id, status, body, error), ...)``: for replays and tests."""
+
+    answers: tuple[tuple[int, int | None, str | None, str | None], ...]
+
+    def get(self, sensor_id: int) -> Response:
+        for sid, status, body, error in self.answers:
+            if sid == sensor_id:
+                return Response(status, body, error)
+        return Response(404, '{"error": "NotFoundError"}', f"HTTPError: 404 for url: /{sensor_id}")
+
+
 def poll_sensors(ids: DataFrame, transport, max_parallel: int = 4, min_interval_s: float = 0.0,
                  polled_at=None) -> DataFrame:
     """One request per distinct ``sensor_id``: ``(sensor_id, polled_at, status, error, body)``.

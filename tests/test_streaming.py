@@ -91,3 +91,33 @@ def test_window_stats_stream_equals_batch_for_closed_windows(spark, sf_tiny):
     want = b.mart.where(F.col("window_end") <= F.lit(newest) - F.expr("INTERVAL 2 DAYS"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def scripted_transport():
+    """Made-up API answers for the test: one success and every failure kind."""
+    from aerosift.sources.polling import ScriptedTransport
+
+    body = ('{"api_version": "v1", "time_stamp": 1740787200, "data_time_stamp": 1740787100, '
+            '"sensor": {"sensor_index": 1}}')
+    return ScriptedTransport((
+        (1, 200, body, None), (2, 400, "{}", "HTTPError: 400"), (3, 403, "{}", "HTTPError: 403"),
+        (4, 404, "{}", "HTTPError: 404"), (5, 429, "{}", "HTTPError: 429"), (6, 500, "{}", "HTTPError: 500"),
+        (7, None, None, "ConnectionError: refused"), (8, None, None, "ReadTimeout: Read timed out."),
+        (9, None, None, "TooManyRedirects: loop"),
+    ))
+
+
+def test_poll_round_lands_successes_and_classifies_failures(spark):
+    from aerosift.sources import landing
+    from aerosift.sources.polling import poll_sensors
+    from aerosift.streaming.polling import poll_stream
+
+    ids = spark.createDataFrame([(i,) for i in range(1, 10)], "sensor_id long")
+    polled = poll_sensors(ids, scripted_transport(), max_parallel=3)
+    classes = sorted(r.failure_class for r in landing.classify_fetch_failures(polled).collect())
+    assert classes == sorted(["bad_request", "forbidden", "not_found", "rate_limited", "http_other",
+                              "connection", "timeout", "request"])
+    tmp = tempfile.mkdtemp(prefix="aerosift-poll-")
+    poll_stream(spark, ids, scripted_transport(), tmp, f"{tmp}/ckpt", interval=None)
+    docs = spark.read.parquet(f"{tmp}/documents")
+    assert docs.count() >= 1 and docs.select("sensor_id").distinct().collect()[0][0] == 1
