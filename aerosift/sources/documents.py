@@ -115,8 +115,9 @@ def typed_documents(shaped: DataFrame) -> DataFrame:
     Every document is kept; a malformed one has its ``reason`` set.  Parsing
     once here lets a loader write raw rows and quarantine from one pass.
     """
-    fields = [_typed("v", f'$.sensor["{src}"]', t).alias(dst) for src, dst, t in SENSOR_FIELDS]
-    return shaped.select(
+    # The sensor object is extracted once; each field is then read from it.
+    fields = [_typed("s", f'$["{src}"]', t).alias(dst) for src, dst, t in SENSOR_FIELDS]
+    return shaped.withColumn("s", _get("v", "$.sensor")).select(
         "doc_id", "landed_at", "reason",
         _typed("v", "$.api_version", "string").alias("api_version"),
         epoch_to_timestamp(epoch_field("v", "$.time_stamp")).alias("time_stamp"),
