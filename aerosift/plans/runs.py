@@ -51,12 +51,16 @@ def build_detail_layer(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def build_air_quality_mart(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the detail layer, then the mart of every window, stored by month."""
+    """Compute the mart of every window and store it by month; return the stored rows.
+
+    Valid readings are aggregated per window and sensor and joined to the
+    first-wins sensor and location dimensions in one plan; the detail tables
+    themselves are written by ``build_detail_layer`` (``jobs.run_mart`` builds
+    the mart from stored detail tables instead).
+    """
     out = out_dir or new_run_dir(spark, "mart")
-    raw = read_table(spark, root, "raw_readings")
-    places = read_table(spark, root, "places")
-    jobs.run_detail_layer(spark, raw, places, f"{out}/dds")
-    jobs.run_mart(spark, f"{out}/dds", f"{out}/air_quality_stats")
+    b = BatchBuild(read_table(spark, root, "raw_readings"), read_table(spark, root, "places"))
+    jobs.write_mart(spark, b.mart, f"{out}/air_quality_stats")
     return jobs.read_mart(spark, f"{out}/air_quality_stats")
 
 
