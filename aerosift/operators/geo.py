@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.operators.graph import connected_components
 from aerosift.session import ensure_checkpoint_dir
 
 # The coarsest search level: its 3×3 cell block spans every valid coordinate,
@@ -108,40 +109,6 @@ def reverse_geocode(points: DataFrame, places: DataFrame,
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every node of an undirected graph with the smallest node id of its component.
-
-    ``edges`` has ``src, dst`` (bigint).  Min-label propagation with pointer
-    jumping; each round is two joins and an aggregation that Spark pre-aggregates,
-    and the labels are checkpointed to the shared folder so lineage stays short.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "dl"), "dst")
-            .groupBy(F.col("src").alias("node")).agg(F.min("dl").alias("cand"))
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        # Pointer jumping: adopt the label of your label.
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        ).checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def colocated_groups(points: DataFrame, distance: float = 0.01) -> DataFrame:
     """Groups of sensors chained by links of at most ``distance`` degrees.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, dynamic partition overwrite for
 # idempotent reruns, and adaptive execution for skewed and small joins.
@@ -70,3 +70,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd")
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder`` and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage at shared storage, but the plan
+    built on it knows the real size.  A checkpointed plan keeps its estimated
+    size, and estimates multiply at every join: a loop that joins its own result
+    soon spends all its time on numbers with millions of digits.
+    """
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

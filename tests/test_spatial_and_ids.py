@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from aerosift.operators import geo
+from aerosift.operators.graph import connected_components
 from aerosift.sources.raw_load import assign_serial_ids
 
 
@@ -70,3 +71,17 @@ def test_serial_ids_are_dense_and_ordered(spark):
     assert [r.record_id for r in out] == list(range(42, 542))
     keys = [(r.time_stamp, r.doc_id) for r in out]
     assert keys == sorted(keys)
+
+
+def test_components_of_chains_and_grids(spark):
+    """Unluckily numbered chains and dense grids, which neighbour-to-neighbour spreading needs a hundred steps for."""
+    rnd = random.Random(1)
+    chain, grid, side = list(range(1000, 1200)), list(range(5000, 5400)), 20
+    rnd.shuffle(chain)
+    rnd.shuffle(grid)
+    edges = list(zip(chain, chain[1:])) + [(i, i + 1) for i in range(200)] + [(7, 7), (None, 3), (9000, 9000)]
+    edges += [(grid[y * side + x], grid[y * side + x + 1]) for y in range(side) for x in range(side - 1)]
+    edges += [(grid[y * side + x], grid[y * side + side + x]) for y in range(side - 1) for x in range(side)]
+    got = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert got == {**{i: 0 for i in range(201)}, **{i: 1000 for i in chain}, **{i: 5000 for i in grid}}
+    assert connected_components(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
