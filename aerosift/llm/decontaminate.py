@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosift.session import new_run_dir, stored
@@ -60,20 +60,18 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, min_overlap: i
 
 
 def _verified(hits: DataFrame, texts: DataFrame, items: DataFrame, min_overlap: int, min_share: float) -> DataFrame:
-    both = hits.join(items.withColumnRenamed("words", "item_words"), "item_id").join(texts, "doc_id").select(
+    """Compare hits word by word, with one row for each word of the item that lies within the document."""
+    placed = hits.join(items.withColumnRenamed("words", "item_words"), "item_id").join(texts, "doc_id").select(
         "doc_id", "item_id", "shift", "item_words", words(F.col("text")).alias("words"))
-    places = F.sequence(F.greatest(F.lit(0), -F.col("shift")),
-                        F.least(F.size("item_words"), F.size("words") - F.col("shift")) - 1)
-    equal = F.transform(places, lambda k: F.when(
-        F.get("item_words", k) == F.get("words", k + F.col("shift")), 1).otherwise(0))
-    length = F.least(F.lit(min_overlap), F.size("item_words"))
-    best = F.array_max(F.transform(
-        F.sequence(F.lit(0), F.size("equal") - length),
-        lambda s: F.aggregate(F.slice("equal", s + 1, length), F.lit(0), lambda a, b: a + b)))
-    return (both.select("doc_id", "item_id", "item_words", equal.alias("equal"))
-            .where(F.size("equal") >= length)
-            .select("doc_id", "item_id", (best / length).alias("share"))
-            .where(F.col("share") >= min_share)
+    first, last = F.greatest(F.lit(0), -F.col("shift")), F.least(F.size("item_words"), F.size("words") - F.col("shift")) - 1
+    compared = placed.select(
+        "doc_id", "item_id", "shift", "item_words", "words", F.explode(F.sequence(first, last)).alias("at"),
+    ).select("doc_id", "item_id", "shift", "at", F.least(F.lit(min_overlap), F.size("item_words")).alias("length"),
+             (F.get("item_words", F.col("at")) == F.get("words", F.col("at") + F.col("shift"))).cast("int").alias("equal"))
+    overlap = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at").rowsBetween(1 - min_overlap, 0)
+    return (compared.select("doc_id", "item_id", "length", F.count("*").over(overlap).alias("n"),
+                            (F.sum("equal").over(overlap) / F.col("length")).alias("share"))
+            .where((F.col("n") == F.col("length")) & (F.col("share") >= min_share))
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("share").alias("share")))
 
