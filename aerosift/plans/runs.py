@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerosift import schemas
-from aerosift.operators import dashboard
+from aerosift.operators import dashboard, quality
 from aerosift.plans import jobs
 from aerosift.plans.build import BatchBuild
 from aerosift.session import new_run_dir
@@ -23,7 +23,7 @@ def land_poll_responses(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or new_run_dir(spark, "landing")
     polls = read_table(spark, root, "poll_responses")
     landing.append_documents(spark, landing.land_poll_responses(polls), f"{out}/documents")
-    landing.classify_fetch_failures(polls).write.mode("append").parquet(f"{out}/fetch_failures")
+    landing.write_failures(polls, f"{out}/fetch_failures", "all")
     return read_or_empty(spark, f"{out}/documents", schemas.LANDED_DOCUMENTS).select(
         *schemas.LANDED_DOCUMENTS.fieldNames())
 
@@ -41,11 +41,13 @@ def build_detail_layer(spark: SparkSession, root: str, out_dir: str | None = Non
 
     All windows go in one batch: first-wins attributes follow record_id and
     locations the sensor's first window, so one batch equals the windows run
-    in time order.  Returns the row count of each written table.
+    in time order.  Rejected readings are stored beside the tables with the rules
+    they failed.  Returns the row count of each written table.
     """
     out = out_dir or new_run_dir(spark, "detail")
     raw = read_table(spark, root, "raw_readings")
     places = read_table(spark, root, "places")
+    quality.rejected_readings(raw).write.mode("overwrite").parquet(f"{out}/rejected_readings")
     jobs.run_detail_layer(spark, raw, places, f"{out}/dds")
     return jobs.detail_row_counts(jobs.read_detail_layer(spark, f"{out}/dds"))
 
@@ -75,7 +77,8 @@ def backfill_mart_windows(spark: SparkSession, root: str, range_start=None, rang
     out = out_dir or new_run_dir(spark, "backfill")
     b = BatchBuild(read_table(spark, root, "raw_readings"), read_table(spark, root, "places"))
     path = f"{out}/air_quality_stats"
-    jobs.write_mart(spark, dashboard.in_range(b.mart, range_start, range_end), path)
+    jobs.write_mart(spark, dashboard.in_range(b.mart, range_start, range_end), path,
+                    lambda stored: dashboard.in_range(stored, range_start, range_end))
     return dashboard.in_range(jobs.read_mart(spark, path), range_start, range_end)
 
 

@@ -74,7 +74,16 @@ def _typed(v: str, path: str, spark_type: str) -> Column:
 
 def parsed(docs: DataFrame) -> DataFrame:
     """Documents with their body parsed into a VARIANT column ``v`` (null if not JSON)."""
-    return docs.withColumn("v", F.try_parse_json("body"))
+    return docs.withColumn("v", whole_json("body"))
+
+
+def whole_json(column: str) -> Column:
+    """A text parsed as JSON into a VARIANT; null unless the whole text is one value.
+
+    The parser ignores what follows a value, so the text is parsed as the only element of an array.
+    """
+    element = "try_variant_get(try_parse_json(concat('[', {c}, ']')), '$[{n}]', 'variant')"
+    return F.when(F.expr(element.format(c=column, n=1)).isNull(), F.expr(element.format(c=column, n=0)))
 
 
 def epoch_field(v: str, path: str) -> Column:
@@ -83,7 +92,9 @@ def epoch_field(v: str, path: str) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint"))
+    """The moment of epoch seconds; null outside the years 1 to 9999."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799),
+                  F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint")))
 
 
 def quarantine_reason(v: str = "v") -> Column:
@@ -92,8 +103,8 @@ def quarantine_reason(v: str = "v") -> Column:
     sensor = kind(v, "$.sensor")
     return (
         F.when(~is_object(top), F.lit("invalid_json"))
-        .when(~is_number(kind(v, "$.time_stamp")), F.lit("no_time_stamp"))
-        .when(~is_number(kind(v, "$.data_time_stamp")), F.lit("no_data_time_stamp"))
+        .when(epoch_to_timestamp(epoch_field(v, "$.time_stamp")).isNull(), F.lit("no_time_stamp"))
+        .when(epoch_to_timestamp(epoch_field(v, "$.data_time_stamp")).isNull(), F.lit("no_data_time_stamp"))
         .when(sensor.isNull(), F.lit("no_sensor"))
         .when(~is_object(sensor), F.lit("bad_sensor"))
     )

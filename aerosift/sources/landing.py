@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerosift import schemas
 from aerosift.functions.timeparts import utc_date
-from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object
+from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object, whole_json
 from aerosift.sources.tables import read_or_empty
 
 # Failure classes of a poll, checked in this order.
@@ -37,6 +37,11 @@ def classify_fetch_failures(polls: DataFrame) -> DataFrame:
     return failed.select("sensor_id", "polled_at", "status", failure_class().alias("failure_class"), "error")
 
 
+def write_failures(polls: DataFrame, path: str, batch: str) -> None:
+    """Store the classified failures of one batch of polls, replacing those of an earlier run of it."""
+    classify_fetch_failures(polls).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
 def document_id() -> F.Column:
     """Deterministic id of a response: SHA-256 of poll time, sensor and body.
 
@@ -57,7 +62,7 @@ def land_poll_responses(polls: DataFrame) -> DataFrame:
     ok = (polls.where((F.col("status") == 200) & F.col("body").isNotNull())
           .select("sensor_id", "polled_at", "body")
           .dropDuplicates(["sensor_id", "polled_at", "body"]))
-    v = F.try_parse_json("body")
+    v = whole_json("body")
     shaped = ok.withColumn("v", v)
     t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
     body_date = utc_date(epoch_to_timestamp(t))

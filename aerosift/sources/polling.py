@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ class HttpTransport:
     """GET ``{base_url}/{sensor_id}?fields=...`` with the key in a request header."""
 
     base_url: str
-    api_key: str
+    api_key: str = field(repr=False)
     timeout_s: float = 60.0
     fields: tuple[str, ...] = SENSOR_API_FIELDS
 

@@ -56,6 +56,17 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def finished_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the ``version=N`` folders of ``path`` whose write has finished."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return [int(n.removeprefix("version=")) for n in names
+            if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

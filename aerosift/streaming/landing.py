@@ -17,13 +17,14 @@ def land_documents_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     Each micro-batch is deduplicated and anti-joined with the stored documents
     of the dates it touches, so a repeat in a later batch, or a batch replayed
-    after a crash, lands nothing twice.  Failures are appended beside them.
+    after a crash, lands nothing twice.  Each batch's
+    failures are written beside them and replaced if the batch is replayed.
     """
     polls = file_stream(spark, source, schemas.POLL_RESPONSES, glob, files_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landing.append_documents(spark, landing.land_poll_responses(batch), f"{out_dir}/documents")
-        landing.classify_fetch_failures(batch).write.mode("append").parquet(f"{out_dir}/fetch_failures")
+        landing.write_failures(batch, f"{out_dir}/fetch_failures", str(batch_id))
 
     writer = polls.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return run_to_end(writer, processing_time=processing_time)

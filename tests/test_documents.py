@@ -16,6 +16,8 @@ BODIES = {
     "ok": GOOD % (T0, T0 - 60),
     "at_end": GOOD % (T0 + 1800, T0),
     "trunc": '{"api_version": "v1", "t',
+    "trailing": GOOD % (T0, T0) + " xyz",
+    "micros": GOOD % (T0 * 1_000_000, T0),
     "html": "<html>bad gateway</html>",
     "array": "[1, 2]",
     "ts_string": '{"time_stamp": "1740787200", "data_time_stamp": 1, "sensor": {}}',
@@ -26,7 +28,7 @@ BODIES = {
     "sensor_list": '{"time_stamp": 1740787200, "data_time_stamp": 1, "sensor": [1]}',
     "empty": '{"time_stamp": 1740787200.5, "data_time_stamp": 1, "sensor": {}}',
 }
-REASONS = {"trunc": "invalid_json", "html": "invalid_json", "array": "invalid_json",
+REASONS = {"trunc": "invalid_json", "trailing": "invalid_json", "micros": "no_time_stamp", "html": "invalid_json", "array": "invalid_json",
            "ts_string": "no_time_stamp", "no_ts": "no_time_stamp", "dts_null": "no_data_time_stamp",
            "no_sensor": "no_sensor", "sensor_null": "bad_sensor", "sensor_list": "bad_sensor"}
 

@@ -84,7 +84,7 @@ def test_window_stats_stream_equals_batch_for_closed_windows(spark, sf_tiny):
     tmp = tempfile.mkdtemp(prefix="aerosift-stream-")
     raw = read_table(spark, sf_tiny, "raw_readings")
     b = BatchBuild(raw, read_table(spark, sf_tiny, "places"))
-    mart_stream.window_stats_stream(spark, sf_tiny, tmp, f"{tmp}/ckpt", b.sensors, b.locations,
+    mart_stream.window_stats_stream(spark, sf_tiny, tmp, f"{tmp}/ckpt", lambda: (b.sensors, b.locations),
                                     glob="raw_readings.parquet")
     got = mart_stream.read_stream_mart(spark, tmp)
     newest = raw.agg(F.max("time_stamp")).first()[0]
@@ -121,3 +121,15 @@ def test_poll_round_lands_successes_and_classifies_failures(spark):
     poll_stream(spark, ids, scripted_transport(), tmp, f"{tmp}/ckpt", interval=None)
     docs = spark.read.parquet(f"{tmp}/documents")
     assert docs.count() >= 1 and docs.select("sensor_id").distinct().collect()[0][0] == 1
+
+
+def test_tables_stored_as_folders_of_files(spark, sf_tiny, tmp_path):
+    """Streams read a table that is a folder of several files like one that is a single file."""
+    from aerosift.streaming import runs as streams
+
+    for name in ("poll_responses", "sensor_documents", "raw_readings", "places"):
+        read_table(spark, sf_tiny, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream in (streams.stream_land_documents, streams.stream_raw_load, streams.refresh_incremental,
+                   streams.stream_current_city_aqi, streams.stream_window_stats):
+        rows = stream(spark, str(tmp_path)).count()
+        assert rows and rows == stream(spark, sf_tiny).count(), stream.__name__
