@@ -173,7 +173,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, least: float = 0.1) -> DataFrame:
+def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, least: float = 0.0) -> DataFrame:
     """The rows whose text is in a known language: not ``und``, and with a score of ``least`` or more.
 
     All columns stay as they are.

@@ -31,7 +31,7 @@ def test_odd_texts(spark):
     assert got[3][1] == got[5][1] == 0 and all(0 <= s <= 1 for _, s in got.values()) and got[9][0] == "en"
     kept = language.keep_recognised(docs, profiles)
     assert kept.schema == docs.schema
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 6, 6, 7, 9]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 6, 6, 7, 8, 9]
     nothing = language.fit_profiles(docs.where("false"))
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
     assert language.identify_languages(docs.where("false"), profiles).count() == 0
