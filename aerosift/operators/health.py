@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.functions.timeparts import seconds_between
+from aerosift.functions.timeparts import floor_to_seconds, seconds_between, utc_date
 
 
 def silent_sensors(watched: DataFrame, valid: DataFrame, raw: DataFrame) -> DataFrame:
@@ -170,3 +170,31 @@ SELECT i.sensor_id, w.sensor_id IS NOT NULL AS watched, coalesce(p.polls, 0) AS
             ELSE 'ok' END AS status
 FROM ids i LEFT JOIN watched_sensors w USING (sensor_id) LEFT JOIN p USING (sensor_id)
 LEFT JOIN r USING (sensor_id)"""
+
+
+def sensor_uptime_by_day(raw: DataFrame, valid: DataFrame, watched: DataFrame, slot_seconds: int = 600) -> DataFrame:
+    """Share of the due polls of each watched sensor and UTC day that gave a valid reading.
+
+    Polls are due in slots of ``slot_seconds`` from the sensor's ``added_at`` on, on
+    every day from the first to the last reading of ``raw``.  A slot counts once,
+    however many readings it holds.  A sensor listed twice counts from its first entry.
+    """
+    slot, day_micros = slot_seconds * 1_000_000, 86_400_000_000
+    added = F.unix_micros(F.min("added_at"))
+    sensors = watched.where("sensor_id is not null and added_at is not null").groupBy("sensor_id") \
+        .agg((added + F.pmod(-added, F.lit(slot))).alias("first_slot"))
+    first_day = raw.agg(F.min(utc_date("time_stamp"))).scalar()
+    last_day = raw.agg(F.max(utc_date("time_stamp"))).scalar()
+    spans = sensors.withColumn("first_day", F.greatest(first_day, utc_date(F.timestamp_micros("first_slot")))) \
+        .withColumn("last_day", last_day)
+    days = spans.select("sensor_id", "first_slot", F.explode(
+        F.when(F.col("first_day") <= F.col("last_day"), F.sequence("first_day", "last_day"))).alias("day"))
+    start = F.unix_date("day").cast("bigint") * day_micros
+    due = days.select("sensor_id", "day", (
+        (start + day_micros - F.greatest(start, F.col("first_slot"))) / slot).cast("bigint").alias("expected"))
+    answered = valid.select(F.col("sensor_index").alias("sensor_id"), floor_to_seconds("time_stamp", slot_seconds).alias("slot")) \
+        .distinct().join(sensors, "sensor_id").where(F.unix_micros("slot") >= F.col("first_slot")) \
+        .groupBy("sensor_id", utc_date("slot").alias("day")).agg(F.count("*").alias("answered"))
+    return due.join(answered, ["sensor_id", "day"], "left").select(
+        "sensor_id", "day", "expected", F.coalesce("answered", F.lit(0)).alias("answered"),
+        (F.coalesce("answered", F.lit(0)) / F.col("expected")).alias("uptime"))

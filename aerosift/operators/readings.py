@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.aqi import aqi_from_tenths, mean_tenths, micro_units
-from aerosift.functions.timeparts import utc_date, utc_hour, window_start
+from aerosift.functions.aqi import aqi_from_tenths, mean_tenths, micro_units, pm25_aqi
+from aerosift.functions.timeparts import truncate, utc_date, utc_hour, window_start
 
 CITY = ("country_code", "admin_area", "city")
 
@@ -122,3 +122,38 @@ def join_facts(records: DataFrame, weather: DataFrame, particles: DataFrame) ->
     return (records.select("record_id", "sensor_index", "time_stamp")
             .join(weather.drop("load_ts"), "record_id")
             .join(particles.drop("load_ts"), "record_id"))
+
+
+def indoor_outdoor_gap(valid: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+    """Mean PM2.5 indoors and outdoors for each city and hour, and the difference.
+
+    Whether a sensor is indoors comes from the sensor dimension, not from the reading.
+    """
+    typed = located(valid.select("sensor_index", "time_stamp", "pm2_5"), locations) \
+        .join(sensors.select("sensor_index", "location_type"), "sensor_index")
+    of_type = lambda kind: F.when(F.col("location_type") == kind, F.col("pm2_5"))
+    return typed.groupBy(*CITY, truncate("time_stamp", "hour").alias("hour_start")).agg(
+        F.count(of_type(1)).alias("indoor_readings"), F.count(of_type(0)).alias("outdoor_readings"),
+        F.avg(of_type(1)).alias("indoor_pm2_5"), F.avg(of_type(0)).alias("outdoor_pm2_5"),
+    ).withColumn("gap", F.round(F.col("indoor_pm2_5") - F.col("outdoor_pm2_5"), 6))
+
+
+def humidity_corrected_aqi(valid: DataFrame, abs_gap: float = 5.0, rel_gap: float = 0.7) -> DataFrame:
+    """AQI per sensor and window, as measured and after the EPA's humidity correction.
+
+    The correction uses the mean of both channels and leaves out readings whose
+    channels differ by more than ``abs_gap`` and more than ``rel_gap`` of that mean.
+    The corrected values are null where no reading is left.
+    """
+    a, b = F.col("pm2_5_a"), F.col("pm2_5_b")
+    apart, mean = F.round(F.abs(a - b), 6), (a + b) / 2
+    disagree = (apart > abs_gap) & (apart > F.round(rel_gap * mean, 6))
+    corrected = F.greatest(0.524 * mean - 0.0862 * F.col("humidity") + 5.75, F.lit(0.0))
+    windows = valid.groupBy(window_start("time_stamp").alias("window_start"), "sensor_index").agg(
+        F.count("*").alias("measurements"), F.count_if(disagree).alias("dropped"),
+        F.avg("pm2_5").alias("pm2_5_avg"), F.sum(micro_units(F.col("pm2_5"))).alias("sum_micro"),
+        F.round(F.avg(F.when(~disagree, corrected)), 6).alias("pm2_5_corrected"))
+    return windows.select(
+        "window_start", "sensor_index", "measurements", "dropped", "pm2_5_avg",
+        aqi_from_tenths(mean_tenths(F.col("sum_micro"), F.col("measurements"))).alias("aqi"), "pm2_5_corrected",
+        F.when(F.col("pm2_5_corrected").isNotNull(), pm25_aqi(F.col("pm2_5_corrected"))).alias("corrected_aqi"))

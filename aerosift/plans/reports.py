@@ -166,6 +166,20 @@ def channel_fault_days(spark: SparkSession, root: str, abs_gap: float = 5.0, rel
     return readings.channel_fault_days(batch_build(spark, root).valid, abs_gap, rel_gap)
 
 
+def indoor_outdoor_gap(spark: SparkSession, root: str) -> DataFrame:
+    b = batch_build(spark, root)
+    return readings.indoor_outdoor_gap(b.valid, b.sensors, b.locations)
+
+
+def humidity_corrected_aqi(spark: SparkSession, root: str) -> DataFrame:
+    return readings.humidity_corrected_aqi(batch_build(spark, root).valid)
+
+
+def sensor_uptime_by_day(spark: SparkSession, root: str) -> DataFrame:
+    b = batch_build(spark, root)
+    return health.sensor_uptime_by_day(b.raw, b.valid, read_table(spark, root, "watched_sensors"))
+
+
 def reading_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return readings.reading_anomalies(batch_build(spark, root).valid)
 
