@@ -23,6 +23,10 @@ DIMENSIONS = 1024
 NGRAM = 3
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+# Measured with profiles of four languages on held-out texts of 100 different n-grams or more:
+# nearly all score over 0.45, and 99 of 100 under 0.35 once the profile of their language is left out.
+LEAST_SCORE = 0.35
+CLEAR_NGRAMS = 100
 _BLOCK_CHARS = 1_000_000
 
 
@@ -173,16 +177,36 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, least: float = 0.0) -> DataFrame:
-    """The rows whose text is in a known language: not ``und``, and with a score of ``least`` or more.
+def _is_clear(text: str) -> bool:
+    """Whether a text has ``CLEAR_NGRAMS`` different n-grams, enough for its score to mean something."""
+    seen: set[tuple[int, ...]] = set()
+    for at in range(0, len(text), 10_000):
+        codes = _symbols(text[at:at + 10_000])[0].tolist()
+        seen.update(zip(*[codes[k:] for k in range(NGRAM)]))
+        if len(seen) >= CLEAR_NGRAMS:
+            return True
+    return False
 
-    All columns stay as they are.
+
+def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows whose text may be in a known language.
+
+    Texts without letters go, and so do those that score less than ``least``:
+    they are in another language or in none.  A word repeated over and over can
+    outweigh the rest of a text, so a low score is taken again from its different
+    words.  Texts of few different n-grams score low in their own language too and
+    stay.  All columns stay as they are.
     """
     at = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = predict(batch.column(at).to_pylist(), profiles)
-            yield batch.filter(pa.array([x != UNDETERMINED and s >= least for x, s in zip(langs, scores)], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            langs, scores = predict(texts, profiles)
+            keep = np.array([x != UNDETERMINED for x in langs], dtype=bool)
+            low = [i for i in np.flatnonzero(keep & (scores < least)) if _is_clear(texts[i])]
+            if low:
+                keep[low] = predict([" ".join(dict.fromkeys(texts[i].split())) for i in low], profiles)[1] >= least
+            yield batch.filter(pa.array(keep))
 
     return documents.mapInArrow(run, documents.schema)

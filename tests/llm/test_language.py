@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -37,6 +38,21 @@ def test_odd_texts(spark):
     assert language.identify_languages(docs.where("false"), profiles).count() == 0
 
 
+def test_unknown_languages_go(spark):
+    """Documents in a language without a profile go, as does letter noise; those in the others stay, however short."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet").where("lang is not null")
+    profiles = language.fit_profiles(docs.where("lang <> 'es' and doc_id % 4 > 0"))
+    rnd = random.Random(3)
+    noise = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz   ", k=3000))  # made up for the test
+    rows = docs.where("doc_id % 4 = 0").select("lang", "text").unionByName(
+        spark.createDataFrame([("noise", noise)], "lang string, text string"))
+    counts = lambda df: {r.lang: r["count"] for r in df.where(
+        "text rlike '[a-z]' and (lang <> 'es' or length(text) > 500)").groupBy("lang").count().collect()}
+    before, after = counts(rows), counts(language.keep_recognised(rows, profiles))
+    assert all(after[x] == before[x] for x in ("en", "de", "fr")) and "noise" not in after
+    assert before["es"] > 100 and after.get("es", 0) < 0.05 * before["es"]
+
+
 def test_long_texts_are_whole():
     """A text of several blocks has the same vector as its n-grams counted one by one."""
     text = "ab cd " * 400_000
