@@ -142,6 +142,20 @@ def group_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, dista
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_BITS) -> DataFrame:
-    """``documents`` without those that have a linked document of smaller ``doc_id``."""
-    extra = group_near_duplicates(documents, size, distance).where("doc_id <> component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of linked documents: the one with the smallest ``doc_id``.
+
+    Rows are told apart by their place in the table, so of rows that share a
+    ``doc_id`` and are linked one stays, and rows without a ``doc_id`` take part
+    like any other, after those that have one.
+    """
+    row = "row"
+    while row in documents.columns:
+        row += "_"
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()),
+                      new_run_dir(documents.sparkSession, "simhash"))
+    groups = group_near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), size, distance)
+    ids = numbered.select(F.col(row), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", row)).alias("first")
+    kept = groups.select(F.col("doc_id").alias(row), "component_id").join(ids, row) \
+        .groupBy("component_id").agg(first).select(F.col("first")[row].alias(row))
+    return numbered.join(kept, row, "left_semi").select(*documents.columns)

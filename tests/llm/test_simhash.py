@@ -52,6 +52,17 @@ def test_texts_match_brute_force(spark):
     assert simhash.group_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Also where copies share a doc_id or have none."""
+    rows = [(7, "one two three", "a"), (7, "one two three", "b"), (None, "one two three", "c"), (None, "four five", "d"),
+            (None, "four five", "e"), (8, "six seven eight nine", "f"), (8, "ten eleven", "g"), (3, "ten eleven", "h")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "four five"), (3, "ten eleven"), (7, "one two three"), (8, "six seven eight nine")]
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowd", [3, 8192])
 def test_links_match_brute_force(spark, distance, crowd):
