@@ -42,38 +42,44 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, min_overlap: i
 
     Returns ``doc_id, item_ids`` (sorted) and ``share`` (of the best overlap).
     Items of equal words count as the one with the smallest id.  Items or
-    documents of fewer than eight words, null texts and null ids match nothing;
-    rows that repeat a ``doc_id`` are one document.
+    documents of fewer than eight words, null texts and null ids match nothing.
+    Rows that repeat a ``doc_id`` are compared each and reported as one document.
     """
     folder = new_run_dir(documents.sparkSession, "decontaminate")
+    texts = stored(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
+                   .where("doc_id is not null").withColumn("row", F.monotonically_increasing_id()), folder)
+    found = _overlaps(texts.select("row", "text"), benchmark, min_overlap, min_share, folder)
+    return found.join(texts.select("row", "doc_id"), "row").groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("share").alias("share"))
+
+
+def _overlaps(texts: DataFrame, benchmark: DataFrame, min_overlap: int, min_share: float, folder: str) -> DataFrame:
+    """``row, item_id, share`` of the best overlap of each text with each item it contains; ``texts`` has each ``row`` once."""
     items = stored(benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), words(F.col("text")).alias("words"))
                    .where("item_id is not null").groupBy("words").agg(F.min("item_id").alias("item_id")), folder)
     seeds = stored(_seeds(items, "item_id").withColumnRenamed("at", "item_at"), folder)
     if seeds.count() <= MAX_BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text")) \
-        .where("doc_id is not null")
     hits = stored(
-        _seeds(texts.select("doc_id", words(F.col("text")).alias("words")), "doc_id").join(seeds, "seed")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), folder)
+        _seeds(texts.select("row", words(F.col("text")).alias("words")), "row").join(seeds, "seed")
+        .select("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), folder)
     return _verified(hits, texts, items, min_overlap, min_share)
 
 
 def _verified(hits: DataFrame, texts: DataFrame, items: DataFrame, min_overlap: int, min_share: float) -> DataFrame:
-    """Compare hits word by word, with one row for each word of the item that lies within the document."""
-    placed = hits.join(items.withColumnRenamed("words", "item_words"), "item_id").join(texts, "doc_id").select(
-        "doc_id", "item_id", "shift", "item_words", words(F.col("text")).alias("words"))
+    """Compare hits word by word, with one row for each word of the item that lies within the text."""
+    placed = hits.join(items.withColumnRenamed("words", "item_words"), "item_id").join(texts, "row").select(
+        "row", "item_id", "shift", "item_words", words(F.col("text")).alias("words"))
     first, last = F.greatest(F.lit(0), -F.col("shift")), F.least(F.size("item_words"), F.size("words") - F.col("shift")) - 1
     compared = placed.select(
-        "doc_id", "item_id", "shift", "item_words", "words", F.explode(F.sequence(first, last)).alias("at"),
-    ).select("doc_id", "item_id", "shift", "at", F.least(F.lit(min_overlap), F.size("item_words")).alias("length"),
+        "row", "item_id", "shift", "item_words", "words", F.explode(F.sequence(first, last)).alias("at"),
+    ).select("row", "item_id", "shift", "at", F.least(F.lit(min_overlap), F.size("item_words")).alias("length"),
              (F.get("item_words", F.col("at")) == F.get("words", F.col("at") + F.col("shift"))).cast("int").alias("equal"))
-    overlap = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at").rowsBetween(1 - min_overlap, 0)
-    return (compared.select("doc_id", "item_id", "length", F.count("*").over(overlap).alias("n"),
+    overlap = Window.partitionBy("row", "item_id", "shift").orderBy("at").rowsBetween(1 - min_overlap, 0)
+    return (compared.select("row", "item_id", "length", F.count("*").over(overlap).alias("n"),
                             (F.sum("equal").over(overlap) / F.col("length")).alias("share"))
             .where((F.col("n") == F.col("length")) & (F.col("share") >= min_share))
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("share").alias("share")))
+            .groupBy("row", "item_id").agg(F.max("share").alias("share")))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -39,3 +39,12 @@ def test_passages_with_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _, _ in docs} - set(want)
     assert find_contaminated(documents, benchmark.where("false")).count() == 0
     assert find_contaminated(documents.where("false"), benchmark).count() == 0
+
+
+def test_repeated_rows_are_compared_each(spark):
+    """Eight words in common are too few, however often the document is there."""
+    item = [f"w{i}" for i in range(30)]
+    text = " ".join(["before"] * 20 + item[10:18] + ["after"] * 20)
+    documents = spark.createDataFrame([(1, text), (1, text), (2, " ".join(item)), (2, " ".join(item))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id bigint, text string")
+    assert [tuple(r) for r in find_contaminated(documents, benchmark).collect()] == [(2, [5], 1.0)]
