@@ -54,10 +54,9 @@ def find_candidates(text: str | None) -> list[dict]:
 def scan_secrets(documents: DataFrame, owner_column: str = "source", example_owners: int = 3) -> DataFrame:
     """One row for each row of ``documents`` with the spans of its secrets.
 
-    Three kinds follow fixed rules and are always reported: ``assign`` (a named
-    value), ``access`` (a cloud access key) and ``hex`` (a long hexadecimal run).
-    ``opaque`` (a long run of mixed letters and digits) is reported only if it
-    looks live: the corpus has it with a single owner.  ``live`` lists, in the order
+    Three kinds follow fixed rules: ``assign`` (a named value), ``access`` (a cloud
+    access key) and ``hex`` (a long hexadecimal run).  The fourth, ``opaque``, is any
+    other long run of mixed letters and digits.  ``live`` lists, in the order
     of ``spans``, whether a value has fewer than ``example_owners`` owners; values
     of more are examples that people copy.  Documents without an owner count as
     one owner together.
@@ -82,7 +81,7 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", example_own
     each = scanned.select("row", "owner", "doc_id", F.explode("found").alias("c")).select("row", "owner", "doc_id", "c.*")
     owners = each.groupBy("hash", "owner").agg(F.count("*").alias("n")).groupBy("hash").agg(F.count("*").alias("owners"))
     labels = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
-    judged = each.join(owners, "hash").where((F.col("kind") < 3) | (F.col("owners") == 1)).select(
+    judged = each.join(owners, "hash").select(
         "row", "kind", "start", (F.col("owners") < example_owners).alias("live"),
         F.concat_ws(":", labels, "start", "end").alias("span"))
     by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "span", "live"))).alias("s"))
