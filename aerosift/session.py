@@ -83,3 +83,40 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job run, each deleted once nothing reads it any more.
+
+    ``store`` writes a table to the shared work folder and reads it back, as
+    ``stored`` does.  ``drop`` deletes tables that this object stored, and
+    ``keep_only`` all but those that the job's result still reads.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, job)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        self._delete(lambda table: any(table is t for t in tables))
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        self._delete(lambda table: not any(table is t for t in tables))
+
+    def _delete(self, unwanted) -> None:
+        kept = []
+        for table, path in self._tables:
+            if unwanted(table):
+                hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            else:
+                kept.append((table, path))
+        self._tables = kept
