@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosift.llm import decontaminate, language, lines, neighbours, packing, secrets, simhash, token_counts, token_files
+from aerosift.llm import (
+    decontaminate, language, lines, mixing, neighbours, packing, secrets, simhash, token_counts, token_files,
+)
 from aerosift.llm.encoding import tokenizer_spec
-from aerosift.session import new_run_dir
+from aerosift.llm.ordering import numbered
+from aerosift.session import Scratch, new_run_dir
 from aerosift.sources.tables import read_table
 
 
@@ -63,3 +66,19 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines that repeat an earlier line of the corpus exactly or nearly."""
     return lines.find_repeated_lines(read_table(spark, root, "documents"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a training mix of all sources takes.
+
+    Sources in the order of their names weigh 5, 2 and 1 over the whole training,
+    again and again.  The heavy ones are strongest at its start and the light ones at its end.
+    """
+    documents = read_table(spark, root, "documents")
+    sources = documents.select("source").distinct().select("source", F.col("source").isNull().alias("last"), F.lit(0).alias("all"))
+    place = F.col("place") % 3
+    knots = F.array(*[F.struct(F.lit(float(at)).alias("at"), F.element_at(F.array(*map(F.lit, weights)), (place + 1).cast("int")).alias("weight"))
+                      for at, weights in ((0, (7.0, 2.0, 0.5)), (1, (3.0, 2.0, 1.5)))])
+    schedule = numbered(sources, ["all"], ["last", "source"], Scratch(spark, "sources")).select("source", F.inline(knots))
+    mix = mixing.mix_sources(documents, schedule)
+    return mix.groupBy("doc_id", "mix.size", "mix.source_size", "mix.target").agg(F.sum("mix.taken").alias("taken"))
