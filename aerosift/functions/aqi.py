@@ -94,3 +94,15 @@ def aqi_category(aqi: Column, categories: Sequence[tuple] = AQI_CATEGORIES) -> C
         cond = (aqi >= lo) & (aqi <= hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+# The AQI of ``t`` tenths of µg/m³ in SQL (DuckDB dialect), written out from the EPA table for tests.
+AQI_OF_TENTHS_SQL = """CAST(CASE
+         WHEN t BETWEEN 0 AND 120 THEN 0 + round_even(CAST(50 * (t - 0) AS DOUBLE) / 120, 0)
+         WHEN t BETWEEN 121 AND 354 THEN 51 + round_even(CAST(49 * (t - 121) AS DOUBLE) / 233, 0)
+         WHEN t BETWEEN 355 AND 554 THEN 101 + round_even(CAST(49 * (t - 355) AS DOUBLE) / 199, 0)
+         WHEN t BETWEEN 555 AND 1504 THEN 151 + round_even(CAST(49 * (t - 555) AS DOUBLE) / 949, 0)
+         WHEN t BETWEEN 1505 AND 2504 THEN 201 + round_even(CAST(99 * (t - 1505) AS DOUBLE) / 999, 0)
+         WHEN t BETWEEN 2505 AND 3504 THEN 301 + round_even(CAST(99 * (t - 2505) AS DOUBLE) / 999, 0)
+         WHEN t BETWEEN 3505 AND 5004 THEN 401 + round_even(CAST(99 * (t - 3505) AS DOUBLE) / 1499, 0)
+         ELSE 0 END AS INTEGER)"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.aqi import aqi_from_tenths, mean_tenths, micro_units
+from aerosift.functions.aqi import AQI_OF_TENTHS_SQL, aqi_from_tenths, mean_tenths, micro_units
 from aerosift.functions.timeparts import WINDOW_SECONDS, window_start
 from aerosift.operators.quality import VALID_READINGS_SQL
 from aerosift.schemas import MART_COLUMNS
@@ -91,10 +91,9 @@ def mart_columns(df: DataFrame) -> DataFrame:
     return df.select(*MART_COLUMNS)
 
 
-# The whole mart chain in SQL (DuckDB dialect) over raw_readings and places, with
-# the nearest place found by brute force.  Tests compare the Spark plan with it.
-AIR_QUALITY_MART_SQL = f"""
-WITH valid AS ({VALID_READINGS_SQL}),
+# Valid readings with their window, and each sensor's frozen attributes and coordinates, in SQL (DuckDB dialect).
+SENSOR_CTES = f"""
+valid AS ({VALID_READINGS_SQL}),
 w AS (
   SELECT *, to_timestamp((epoch_us(time_stamp) // 1800000000) * 1800) AS window_start FROM valid
 ),
@@ -110,7 +109,12 @@ points AS (
            row_number() OVER (PARTITION BY sensor_index ORDER BY window_start, record_id DESC) AS rn
     FROM w)
   WHERE rn = 1
-),
+)"""
+
+# The whole mart chain in SQL over raw_readings and places, with the nearest place
+# found by brute force.  Tests compare the Spark plan with it.
+AIR_QUALITY_MART_SQL = f"""
+WITH {SENSOR_CTES},
 geo AS (
   SELECT sensor_index, latitude, longitude, place_id, city, admin_area, country_code FROM (
     SELECT p.sensor_index, p.latitude, p.longitude, pl.place_id, pl.name AS city,
@@ -137,14 +141,6 @@ SELECT s.window_start, s.window_start + INTERVAL 30 MINUTE AS window_end, s.sens
        s.pm2_5_max, s.pm2_5_min, s.exceed_35_cnt, s.pm1_0_avg, s.pm10_0_avg,
        s.temperature_avg, s.humidity_avg, s.pressure_avg,
        CAST(se.confidence AS DOUBLE) AS confidence_avg,
-       CAST(CASE
-         WHEN t BETWEEN 0 AND 120 THEN 0 + round_even(CAST(50 * (t - 0) AS DOUBLE) / 120, 0)
-         WHEN t BETWEEN 121 AND 354 THEN 51 + round_even(CAST(49 * (t - 121) AS DOUBLE) / 233, 0)
-         WHEN t BETWEEN 355 AND 554 THEN 101 + round_even(CAST(49 * (t - 355) AS DOUBLE) / 199, 0)
-         WHEN t BETWEEN 555 AND 1504 THEN 151 + round_even(CAST(49 * (t - 555) AS DOUBLE) / 949, 0)
-         WHEN t BETWEEN 1505 AND 2504 THEN 201 + round_even(CAST(99 * (t - 1505) AS DOUBLE) / 999, 0)
-         WHEN t BETWEEN 2505 AND 3504 THEN 301 + round_even(CAST(99 * (t - 2505) AS DOUBLE) / 999, 0)
-         WHEN t BETWEEN 3505 AND 5004 THEN 401 + round_even(CAST(99 * (t - 3505) AS DOUBLE) / 1499, 0)
-         ELSE 0 END AS INTEGER) AS aqi
+       {AQI_OF_TENTHS_SQL} AS aqi
 FROM stats s JOIN sensors se USING (sensor_index) JOIN geo g USING (sensor_index)
 """

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosift.operators import dashboard, detail, episodes, geo, health, models, quality, readings
+from aerosift.operators import dashboard, detail, episodes, geo, health, models, nearby, quality, readings
 from aerosift.plans import replay
 from aerosift.plans.build import BatchBuild
-from aerosift.sources import documents, landing, raw_load
+from aerosift.sources import documents, landing, polling, raw_load
 from aerosift.sources.tables import read_table
 
 
@@ -328,6 +328,21 @@ def poll_sensors(spark: SparkSession, root: str) -> DataFrame:
     """One poll round over the watch list.  Without network access every request
     fails to connect and is recorded as such; pass an ``HttpTransport`` to
     ``aerosift.sources.polling.poll_sensors`` to reach the API."""
-    from aerosift.sources import polling
-
     return polling.poll_sensors(read_table(spark, root, "watched_sensors"), polling.OfflineTransport())
+
+
+def replay_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Run the poller over the watch list with the recorded responses, and report each request's outcome."""
+    polls = read_table(spark, root, "poll_responses")
+    first, last = polling.recorded_span(polls) or (1, 0)
+    requests = polling.poll_schedule(read_table(spark, root, "watched_sensors"), first, last)
+    return polling.poll(requests, polling.RecordedAnswers(polls))
+
+
+def nowcast_aqi(spark: SparkSession, root: str) -> DataFrame:
+    return nearby.nowcast_aqi(quality.validate_readings(read_table(spark, root, "raw_readings")))
+
+
+def estimate_air_at_places(spark: SparkSession, root: str, radius: float = 2.0) -> DataFrame:
+    b = batch_build(spark, root)
+    return nearby.estimate_air_at_places(b.places, readings.daily_sensor_aqi(b.valid), b.points, radius)

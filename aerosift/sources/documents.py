@@ -73,17 +73,13 @@ def _typed(v: str, path: str, spark_type: str) -> Column:
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Documents with their body parsed into a VARIANT column ``v`` (null if not JSON)."""
-    return docs.withColumn("v", whole_json("body"))
+    """Documents with their body parsed into a VARIANT column ``v``; null unless the whole body is one JSON value.
 
-
-def whole_json(column: str) -> Column:
-    """A text parsed as JSON into a VARIANT; null unless the whole text is one value.
-
-    The parser ignores what follows a value, so the text is parsed as the only element of an array.
+    The parser ignores what follows a value, so the body is parsed as the only
+    element of an array, once, and must not give a second one.
     """
-    element = "try_variant_get(try_parse_json(concat('[', {c}, ']')), '$[{n}]', 'variant')"
-    return F.when(F.expr(element.format(c=column, n=1)).isNull(), F.expr(element.format(c=column, n=0)))
+    wrapped = docs.withColumn("v", F.expr("try_parse_json(concat('[', body, ']'))"))
+    return wrapped.withColumn("v", F.when(_get("v", "$[1]").isNull(), _get("v", "$[0]")))
 
 
 def epoch_field(v: str, path: str) -> Column:
@@ -120,8 +116,8 @@ def quarantine_malformed_documents(docs: DataFrame) -> DataFrame:
     return with_shape(docs).where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
 
 
-def typed_documents(shaped: DataFrame) -> DataFrame:
-    """Parsed documents as the typed raw columns plus ``landed_at`` and ``reason``.
+def typed_documents(shaped: DataFrame, *keep: str) -> DataFrame:
+    """Parsed documents as the typed raw columns plus ``landed_at``, ``reason`` and those in ``keep``.
 
     Every document is kept; a malformed one has its ``reason`` set.  Parsing
     once here lets a loader write raw rows and quarantine from one pass.
@@ -133,7 +129,7 @@ def typed_documents(shaped: DataFrame) -> DataFrame:
         _typed("v", "$.api_version", "string").alias("api_version"),
         epoch_to_timestamp(epoch_field("v", "$.time_stamp")).alias("time_stamp"),
         epoch_to_timestamp(epoch_field("v", "$.data_time_stamp")).alias("data_time_stamp"),
-        *fields,
+        *fields, *keep,
     )
 
 
@@ -151,19 +147,23 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
 
 def usable_time_stamp(docs: DataFrame) -> DataFrame:
-    """Distinct documents whose body is a JSON object with a numeric time_stamp, with it as ``t``."""
+    """Distinct documents whose body is a JSON object with a time_stamp that gives a moment, with it as ``t``."""
     p = parsed(docs.dropDuplicates(["doc_id"]))
     t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
     return p.select("doc_id", "landed_at", t.alias("t"),
-                    quarantine_reason("v").alias("reason")).where(F.col("t").isNotNull())
+                    quarantine_reason("v").alias("reason")).where(epoch_to_timestamp(F.col("t")).isNotNull())
 
 
 def scan_documents_window(docs: DataFrame, start, end) -> DataFrame:
     """Documents (repeats kept) whose numeric time_stamp t satisfies ``start <= t < end``.
 
     Bounds are compared in exact epoch seconds, so a document exactly at ``end``
-    belongs to the next window.
+    belongs to the next window.  Where documents are stored by ``landed_date``, the
+    UTC date of that time_stamp, only the window's dates are read.
     """
+    if "landed_date" in docs.columns:
+        first, last = (utc_date(F.lit(bound).cast("timestamp")) for bound in (start, end))
+        docs = docs.where(F.col("landed_date").between(first, last))
     lo = (F.unix_micros(F.lit(start).cast("timestamp")).cast("decimal(38,9)") / 1_000_000)
     hi = (F.unix_micros(F.lit(end).cast("timestamp")).cast("decimal(38,9)") / 1_000_000)
     p = parsed(docs)

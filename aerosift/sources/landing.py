@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerosift import schemas
 from aerosift.functions.timeparts import utc_date
-from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object, whole_json
+from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object, parsed
 from aerosift.sources.tables import read_or_empty
 
 # Failure classes of a poll, checked in this order.
@@ -62,33 +63,34 @@ def land_poll_responses(polls: DataFrame) -> DataFrame:
     ok = (polls.where((F.col("status") == 200) & F.col("body").isNotNull())
           .select("sensor_id", "polled_at", "body")
           .dropDuplicates(["sensor_id", "polled_at", "body"]))
-    v = whole_json("body")
-    shaped = ok.withColumn("v", v)
+    shaped = parsed(ok)
     t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
     body_date = utc_date(epoch_to_timestamp(t))
     return shaped.select(document_id().alias("doc_id"), "sensor_id", "polled_at",
                          F.coalesce(body_date, utc_date("polled_at")).alias("landed_date"), "body")
 
 
-def new_documents(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+def new_documents(spark: SparkSession, landed: DataFrame, path: str, schema: StructType = schemas.LANDED_DOCUMENTS) -> DataFrame:
     """Landed rows whose doc_id is not stored at ``path`` yet.
 
     Only the date partitions present in the batch are read (partition pruning),
     so the check costs the size of the touched days, not of the whole store.
     """
-    existing = read_or_empty(spark, path, schemas.LANDED_DOCUMENTS)
+    existing = read_or_empty(spark, path, schema)
     dates = landed.select("landed_date").distinct()
     known = existing.join(dates, "landed_date", "left_semi").select("doc_id", "landed_date")
     return landed.join(known, ["doc_id", "landed_date"], "left_anti")
 
 
-def append_documents(spark: SparkSession, landed: DataFrame, path: str) -> None:
-    """Append new documents to the store, partitioned by ``landed_date``; reruns add nothing.
+def append_documents(spark: SparkSession, landed: DataFrame, path: str, schema: StructType = schemas.LANDED_DOCUMENTS) -> int:
+    """Append new documents to the store, partitioned by ``landed_date``, and count them; reruns add nothing.
 
     A failed write raises: the caller must not report success for data it lost.
     """
-    (new_documents(spark, landed, path).select(*schemas.LANDED_DOCUMENTS.fieldNames())
+    seen = Observation()
+    (new_documents(spark, landed, path, schema).select(*schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("n"))
      .write.mode("append").partitionBy("landed_date").parquet(path))
+    return int(seen.get.get("n", 0))
 
 
 def poll_success_rate(polls: DataFrame, watched: DataFrame) -> DataFrame:
@@ -111,15 +113,15 @@ def poll_success_rate(polls: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over poll_responses, used by tests.
-CLASSIFY_FETCH_FAILURES_SQL = """
-SELECT sensor_id, polled_at, status,
-       CASE WHEN status IS NULL AND starts_with(coalesce(error, ''), 'ConnectionError') THEN 'connection'
+FAILURE_CLASS_SQL = """CASE WHEN status IS NULL AND starts_with(coalesce(error, ''), 'ConnectionError') THEN 'connection'
             WHEN status IS NULL AND contains(lower(coalesce(error, '')), 'timed out') THEN 'timeout'
             WHEN status IS NULL THEN 'request'
             WHEN status = 400 THEN 'bad_request' WHEN status = 403 THEN 'forbidden'
             WHEN status = 404 THEN 'not_found' WHEN status = 429 THEN 'rate_limited'
-            ELSE 'http_other' END AS failure_class,
-       error
+            ELSE 'http_other' END"""
+
+CLASSIFY_FETCH_FAILURES_SQL = f"""
+SELECT sensor_id, polled_at, status, {FAILURE_CLASS_SQL} AS failure_class, error
 FROM poll_responses WHERE status IS NULL OR status <> 200"""
 
 POLL_SUCCESS_RATE_SQL = """

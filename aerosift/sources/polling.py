@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.functions.timeparts import floor_to_seconds
+from aerosift.sources.landing import FAILURE_CLASS_SQL, failure_class
 
 # Fields the API is asked to return for each sensor.
 SENSOR_API_FIELDS = (
@@ -115,3 +117,79 @@ def poll_sensors(ids: DataFrame, transport, max_parallel: int = 4, min_interval_
     return fetched.select("sensor_id", stamp.alias("polled_at"), "status", "error", "body")
 
 
+
+
+ROUND_SECONDS = 600
+
+
+def poll_schedule(watched: DataFrame, first: int, last: int) -> DataFrame:
+    """The requests of every poll round from ``first`` to ``last`` (epoch seconds): ``round_start, sensor_id``.
+
+    Rounds start every ten minutes.  A sensor takes part from the first round at or
+    after its ``added_at`` on.
+    """
+    added = watched.groupBy(F.col("sensor_id").cast("bigint").alias("sensor_id")).agg(F.min("added_at").alias("added_at"))
+    due = F.ceil(F.unix_micros("added_at") / F.lit(ROUND_SECONDS * 1_000_000)) * ROUND_SECONDS
+    start = F.greatest(due, F.lit(first))
+    rounds = F.when(start <= last, F.sequence(start, F.lit(last).cast("bigint"), F.lit(ROUND_SECONDS).cast("bigint")))
+    return added.select(F.explode(rounds).alias("s"), "sensor_id").select(F.timestamp_seconds("s").alias("round_start"), "sensor_id")
+
+
+@dataclass(frozen=True)
+class LiveAnswers:
+    """Answers from the API itself, by one request for each sensor of the current round."""
+
+    transport: object
+    max_parallel: int = 4
+    min_interval_s: float = 0.0
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        polled = poll_sensors(requests, self.transport, self.max_parallel, self.min_interval_s)
+        return requests.join(polled, "sensor_id")
+
+
+@dataclass(frozen=True)
+class RecordedAnswers:
+    """Answers from a table of recorded responses, each request matched with the first one of its round.
+
+    Equally early ones go by status, body and error, nulls last.  A request
+    without a recorded response gets no answer.
+    """
+
+    polls: DataFrame
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        order = F.struct("polled_at", *[x for c in ("status", "body", "error") for x in (F.col(c).isNull().alias(f"no_{c}"), c)])
+        first = self.polls.groupBy(floor_to_seconds("polled_at", ROUND_SECONDS).alias("round_start"), "sensor_id") \
+            .agg(F.min(order).alias("a"))
+        return requests.join(first, ["round_start", "sensor_id"]).select(
+            "round_start", "sensor_id", "a.polled_at", "a.status", "a.error", "a.body")
+
+
+def poll(requests: DataFrame, answers: LiveAnswers | RecordedAnswers) -> DataFrame:
+    """Ask for every request and report its outcome: ``ok`` for status 200, else the failure class.
+
+    A failed request is not repeated and doesn't stop the others.
+    """
+    outcome = F.when(F.col("status") == 200, F.lit("ok")).otherwise(failure_class())
+    return answers.answer(requests).select(
+        "round_start", "sensor_id", "polled_at", "status", outcome.alias("outcome"), "error", "body")
+
+
+def recorded_span(polls: DataFrame) -> tuple[int, int] | None:
+    """The first and last round with a recorded response, in epoch seconds; ``None`` without any."""
+    start = F.floor(F.unix_micros("polled_at") / F.lit(ROUND_SECONDS * 1_000_000)) * ROUND_SECONDS
+    first, last = polls.agg(F.min(start), F.max(start)).first()
+    return None if first is None else (first, last)
+
+
+# The recorded answer of every request in SQL (DuckDB dialect) over watched_sensors and poll_responses.
+REPLAY_POLLS_SQL = f"""
+SELECT round_start, sensor_id, polled_at, status, CASE WHEN status = 200 THEN 'ok' ELSE {FAILURE_CLASS_SQL} END AS outcome, error, body
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, round_start ORDER BY
+           polled_at, status NULLS LAST, body NULLS LAST, error NULLS LAST) AS rn
+  FROM (SELECT *, to_timestamp(epoch_us(polled_at) // 600000000 * 600) AS round_start FROM poll_responses)
+  JOIN (SELECT sensor_id, min(added_at) AS added_at FROM watched_sensors GROUP BY sensor_id) USING (sensor_id)
+  WHERE added_at <= round_start)
+WHERE rn = 1"""

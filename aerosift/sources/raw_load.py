@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, utc_date, window_start
 from aerosift.sources.documents import (
-    FLAT_COLUMNS, epoch_to_timestamp, typed_documents, usable_time_stamp, with_shape,
+    FLAT_COLUMNS, epoch_to_timestamp, flatten_documents, typed_documents, usable_time_stamp, with_shape,
 )
 from aerosift.sources.tables import read_or_empty
 
@@ -43,55 +43,56 @@ def assign_serial_ids(df: DataFrame, ts_col: str = "time_stamp", tiebreak: str =
             .drop("_sec", "_hour", "_off"))
 
 
-def prepare_raw_rows(docs: DataFrame, existing_raw: DataFrame | None = None,
-                     load_ts: Column | None = None, typed: DataFrame | None = None
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Typed raw rows for the documents not loaded yet, and the quarantined documents.
-
-    Each distinct doc_id yields at most one row; ids continue after the largest
-    stored record_id (a scalar subquery, no driver round trip).  ``typed`` is
-    ``typed_documents(with_shape(docs))`` when the caller already has it.
-    """
-    typed = typed if typed is not None else typed_documents(with_shape(docs))
-    quarantined = typed.where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
-    flat = typed.where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
-    start_after: Column | int = 0
-    if existing_raw is not None:
-        flat = flat.join(existing_raw.select("doc_id"), "doc_id", "left_anti")
-        start_after = F.coalesce(existing_raw.select(F.max("record_id")).scalar(), F.lit(0))
-    ts = (load_ts if load_ts is not None else F.current_timestamp()).cast("timestamp")
-    rows = assign_serial_ids(flat, start_after=start_after).withColumn("load_ts", ts)
-    return rows.select(*RAW_COLUMNS), quarantined
-
-
 def load_raw_readings(docs: DataFrame, load_ts: Column | None = None) -> DataFrame:
     """The raw rows of every distinct well-formed document, over an empty raw table."""
-    return prepare_raw_rows(docs, None, load_ts)[0]
+    ts = (load_ts if load_ts is not None else F.current_timestamp()).cast("timestamp")
+    return assign_serial_ids(flatten_documents(docs)).withColumn("load_ts", ts).select(*RAW_COLUMNS)
 
 
 def append_raw(spark: SparkSession, docs: DataFrame, raw_path: str, quarantine_path: str,
-               load_ts: Column | None = None) -> dict[str, int]:
+               load_ts: Column | None = None, loaded: DataFrame | None = None, rank_by: str = "doc_id") -> dict[str, int]:
     """Load documents into the raw table at ``raw_path`` (appended by UTC date).
 
-    Documents already loaded are skipped, so a rerun adds nothing; malformed
-    documents are appended to ``quarantine_path``.  Returns the stage counts
-    (quarantined documents, rows written) gathered with ``observe`` during the writes.
-    """
-    from pyspark.sql import Observation
+    Documents that are stored already are skipped, so a rerun adds nothing.
+    ``loaded`` names more of them (``record_id, doc_id``), from a load log.  New ids
+    follow the greatest stored one, in order of time_stamp and ``rank_by``, a
+    column of ``docs``.  Malformed documents are appended to ``quarantine_path``.
 
+    Returns the distinct documents read, those that an earlier run had stored or
+    quarantined, and the newly quarantined and written ones.
+    """
     existing = read_or_empty(spark, raw_path, _with_date(schemas.RAW_READINGS))
-    # Parse each body once for both writes: only typed fields and the reason are
-    # kept (not the body or its VARIANT), and released after the writes.
-    typed = typed_documents(with_shape(docs)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, quarantined = prepare_raw_rows(docs, existing.drop("date"), load_ts, typed=typed)
-    q_obs, w_obs = Observation("quarantined"), Observation("written")
-    quarantined = quarantined.observe(q_obs, F.count(F.lit(1)).alias("n"))
-    known_q = read_or_empty(spark, quarantine_path, schemas.QUARANTINE)
-    quarantined.join(known_q.select("doc_id"), "doc_id", "left_anti").write.mode("append").parquet(quarantine_path)
-    out = rows.withColumn("date", utc_date("time_stamp")).observe(w_obs, F.count(F.lit(1)).alias("n"))
-    out.write.mode("append").partitionBy("date").parquet(raw_path)
-    typed.unpersist()
-    return {"documents_quarantined": int(q_obs.get.get("n", 0)), "raw_written": int(w_obs.get.get("n", 0))}
+    known_q = read_or_empty(spark, quarantine_path, schemas.QUARANTINE).select("doc_id")
+    # Parse each body once for all steps: only typed fields and the reason are kept, not its VARIANT.
+    extra = [] if rank_by == "doc_id" else [rank_by]
+    typed = typed_documents(with_shape(docs), *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        well_formed = typed.where(F.col("reason").isNull())
+        # Copies of a document have one time_stamp, so its raw row can only be in the partition of that date.
+        dates = [r.date for r in well_formed.select(utc_date("time_stamp").alias("date")).distinct().collect()]
+        history = existing.where(F.col("date").isin(dates)).select("doc_id")
+        last_ids = existing.select("record_id")
+        if loaded is not None:
+            history = history.unionByName(loaded.select("doc_id"))
+            last_ids = last_ids.unionByName(loaded.select("record_id"))
+        # The batch cuts the history down first; only what both have is compared with the batch again.
+        stored = history.join(well_formed.select("doc_id"), "doc_id", "left_semi").distinct()
+        flat = well_formed.select(*FLAT_COLUMNS, *extra).join(stored, "doc_id", "left_anti")
+        start_after = F.coalesce(last_ids.select(F.max("record_id")).scalar(), F.lit(0))
+        ts = (load_ts if load_ts is not None else F.current_timestamp()).cast("timestamp")
+        rows = assign_serial_ids(flat, tiebreak=rank_by, start_after=start_after).withColumn("load_ts", ts)
+
+        q_obs, w_obs = Observation("quarantined"), Observation("written")
+        quarantined = typed.where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
+        quarantined.join(known_q, "doc_id", "left_anti").observe(q_obs, F.count(F.lit(1)).alias("n")) \
+            .write.mode("append").parquet(quarantine_path)
+        out = rows.select(*RAW_COLUMNS, utc_date("time_stamp").alias("date")).observe(w_obs, F.count(F.lit(1)).alias("n"))
+        out.write.mode("append").partitionBy("date").parquet(raw_path)
+        read, new_q, written = typed.count(), int(q_obs.get.get("n", 0)), int(w_obs.get.get("n", 0))
+    finally:
+        typed.unpersist()
+    return {"documents_read": read, "documents_known": read - new_q - written,
+            "documents_quarantined": new_q, "raw_written": written}
 
 
 def raw_load_reconciliation(docs: DataFrame, raw: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

@@ -56,29 +56,19 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def finished_versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the ``version=N`` folders of ``path`` whose write has finished."""
+def finished_versions(spark: SparkSession, path: str, last: str = "") -> list[int]:
+    """The numbers of the ``version=N`` folders of ``path`` whose write has finished.
+
+    A version of several tables has finished with its ``last`` one.
+    """
     if not path_exists(spark, path):
         return []
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(hpath)]
     return [int(n.removeprefix("version=")) for n in names
-            if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+            if n.startswith("version=") and path_exists(spark, f"{path}/{n}/{last}/_SUCCESS")]
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
-
-
-class Tables:
-    """The tables of one deployment folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
