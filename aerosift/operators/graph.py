@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aerosift.session import new_run_dir, stored
+from aerosift.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,21 +21,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of its size whatever its shape or numbering.  Each step is an
     equi-join or a pre-aggregated grouping, stored in the shared work folder.
     """
-    folder = new_run_dir(edges.sparkSession, "components")
-    links = stored(_simple(edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))), folder)
+    scratch = Scratch(edges.sparkSession, "components")
+    links = scratch.store(_simple(edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))))
     labels = edges.sparkSession.createDataFrame([], "node bigint, label bigint")
     first = True
     while links.count():
         roots = _follow(
             links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .groupBy(F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label")), folder)
-        labels = roots if first else stored(labels.join(
+            .groupBy(F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label")), scratch)
+        labels = roots if first else scratch.store(labels.join(
             roots.select(F.col("node").alias("label"), F.col("label").alias("root")), "label", "left"
-        ).select("node", F.coalesce("root", "label").alias("label")), folder)
+        ).select("node", F.coalesce("root", "label").alias("label")))
         first = False
         for end in ("src", "dst"):
             links = links.join(roots.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-        links = stored(_simple(links), folder)
+        links = scratch.store(_simple(links))
+        scratch.keep_only(labels, links)
+    scratch.keep_only(labels)
     return labels
 
 
@@ -45,13 +47,15 @@ def _simple(edges: DataFrame) -> DataFrame:
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _follow(pointers: DataFrame, folder: str) -> DataFrame:
+def _follow(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace each node's pointer by the end of its chain, halving chains at every step."""
-    pointers = stored(pointers, folder)
+    pointers = scratch.store(pointers)
     while True:
-        jumped = stored(pointers.join(
-            pointers.select(F.col("node").alias("label"), F.col("label").alias("next")), "label"
-        ).select("node", F.col("next").alias("label"), (F.col("next") != F.col("label")).alias("moved")), folder)
-        pointers = jumped.select("node", "label")
-        if not jumped.where("moved").count():
-            return pointers
+        moved = Observation()
+        further = pointers.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = scratch.store(pointers.join(further, "label").observe(moved, F.count_if(F.col("next") != F.col("label")).alias("n"))
+                               .select("node", F.col("next").alias("label")))
+        scratch.drop(pointers)
+        if not moved.get.get("n", 0):
+            return jumped
+        pointers = jumped
