@@ -28,6 +28,7 @@ MAX_LANGUAGES = 2000
 LEAST_SCORE = 0.35
 CLEAR_NGRAMS = 100
 _BLOCK_CHARS = 1_000_000
+_SLICE = 8192
 
 
 @dataclass(frozen=True)
@@ -102,15 +103,39 @@ def _bundle(total: np.ndarray, rows: list[int], parts: list[np.ndarray]) -> None
         keys = keys * len(codes) + np.roll(symbols, -k)
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])[inside]
     distinct, column = np.unique(keys[inside], return_inverse=True)
-    counts = np.bincount(owner * len(distinct) + column, minlength=len(parts) * len(distinct))
     places = np.stack([distinct // len(codes) ** (NGRAM - 1 - k) % len(codes) for k in range(NGRAM)], axis=1)
-    counts = counts.reshape(len(parts), -1).astype(np.float32)
+    # One entry for each n-gram of each part, with its count, by slices of n-grams and then by part.
+    entries, counts = np.unique((column // _SLICE * len(parts) + owner) * _SLICE + column % _SLICE, return_counts=True)
     sums = np.zeros((len(parts), DIMENSIONS), dtype=np.float32)
-    for at in range(0, len(distinct), 8192):
-        sums += counts[:, at:at + 8192] @ _ngram_vectors(codes, places[at:at + 8192])
+    bounds = np.searchsorted(entries, np.arange(len(distinct) // _SLICE + 2) * len(parts) * _SLICE)
+    for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        if start < end:
+            vectors = _ngram_vectors(codes, places[number * _SLICE:(number + 1) * _SLICE])
+            who, what = np.divmod(entries[start:end] - number * len(parts) * _SLICE, _SLICE)
+            _add_weighed(sums, vectors, who, what, counts[start:end].astype(np.float32))
     np.add.at(total, rows, sums)
 
 
+def _add_weighed(sums: np.ndarray, vectors: np.ndarray, who: np.ndarray, what: np.ndarray, counts: np.ndarray) -> None:
+    """Add ``counts`` times the vectors ``what`` to the rows ``who``, which ascend.
+
+    Rows go in groups of bounded size: as a matrix product where they share many
+    n-grams, else entry by entry.  All sums are whole numbers, so both ways agree.
+    """
+    for first in range(who[0], who[-1] + 1, 256):
+        a, b = np.searchsorted(who, [first, first + 256])
+        if b - a > 16 * len(vectors):
+            table = np.zeros((256, len(vectors)), dtype=np.float32)
+            table[who[a:b] - first, what[a:b]] = counts[a:b]
+            rows = min(256, len(sums) - first)
+            sums[first:first + rows] += table[:rows] @ vectors
+            continue
+        for at in range(a, b, _SLICE):
+            some = slice(at, min(at + _SLICE, b))
+            starts = np.flatnonzero(np.diff(who[some], prepend=-1))
+            sums[who[some][starts]] += np.add.reduceat(vectors[what[some]] * counts[some, None], starts, axis=0)
+
+
 def fit_profiles(labelled: DataFrame, per_language: int = 4000) -> LanguageProfiles:
     """Learn one profile for each value of ``lang`` from the rows' ``text``.
 

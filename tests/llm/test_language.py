@@ -60,3 +60,23 @@ def test_long_texts_are_whole():
     short, _ = language.text_vectors(["ab cd " * 100])
     assert known.tolist() == [True, False] and not vector[1].any()
     assert np.dot(vector[0], short[0]) > 0.9999
+
+
+def test_many_different_ngrams_need_little_memory():
+    """Texts of a script with thousands of letters, whose n-grams hardly repeat, against sums made one by one."""
+    import random
+    import tracemalloc
+
+    import numpy as np
+
+    from aerosift.llm.language import text_vectors
+
+    rnd = random.Random(2)
+    texts = ["".join(chr(rnd.randint(0x4E00, 0x6FFF)) for _ in range(2000)) for _ in range(200)] + ["ab ab ab", None, "1 2"]
+    tracemalloc.start()
+    together, known = text_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 600e6 and known.tolist() == [True] * 201 + [False] * 2
+    for i in (0, 17, 199, 200):
+        assert np.allclose(text_vectors([texts[i]])[0][0], together[i], atol=1e-5)
