@@ -143,12 +143,14 @@ def _answer(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     for at in range(0, len(points), _BATCH):
         some = points[at:at + _BATCH]
         ids, _ = graph.search(_unit(some), max(graph.beam, 4 * k))
-        ids = ids[:, :2 * k]
         row, col = np.nonzero(ids >= 0)
         score = _cosines(some[row], vectors[ids[row, col]])
         best = np.lexsort((-score, row))
         rank = np.arange(len(row)) - np.searchsorted(row[best], row[best])
-        best = best[rank < k]
+        # Candidates as near as the last place stay, since their ids decide.
+        last = np.full(len(some), -np.inf)
+        last[row[best][rank == k - 1]] = score[best][rank == k - 1]
+        best = best[score[best] >= last[row[best]]]
         out.append(pa.Table.from_arrays([
             queries["query"].take(pa.array(row[best] + at)), pa.array(score[best]),
             index["members"].take(pa.array(ids[row, col][best]))], names=names).cast(schema))
