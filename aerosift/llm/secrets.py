@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,9 +47,11 @@ def find_candidates(text: str | None) -> list[dict]:
     found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    ruled = [(start, end) for start, _, end, _ in found]
+    # An opaque run overlaps a ruled span if one of those that start before its end reaches into it.
+    ruled = sorted((start, end) for start, _, end, _ in found)
+    starts, reach = [start for start, _ in ruled], [0, *accumulate((end for _, end in ruled), max)]
     found += [(m.start(), 3, m.end(), m[0]) for m in _OPAQUE.finditer(text)
-              if _is_opaque(m[0]) and not any(a < m.end() and m.start() < b for a, b in ruled)]
+              if _is_opaque(m[0]) and reach[bisect_left(starts, m.end())] <= m.start()]
     return [{"kind": kind, "start": start, "end": end, "hash": _hash(value)} for start, kind, end, value in sorted(found)]
 
 
