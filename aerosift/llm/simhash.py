@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.operators.graph import connected_components
-from aerosift.session import new_run_dir, stored
+from aerosift.session import Scratch, new_run_dir, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -129,14 +129,15 @@ def group_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, dista
     fingerprints are one node, so copies cost no pairs.  A null or blank text has
     fingerprint 0 and is linked like any other.  ``fingerprint`` is 16 hex digits.
     """
-    folder = new_run_dir(documents.sparkSession, "simhash")
-    each = stored(fingerprints(documents, size), folder)
-    table = stored(each.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), folder)
+    scratch = Scratch(documents.sparkSession, "simhash")
+    each = scratch.store(fingerprints(documents, size))
+    table = scratch.store(each.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     labels = connected_components(hamming_links(table.select("fingerprint"), distance, crowd))
     member = table.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
     firsts = member.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = stored(member.join(firsts, "label").select("fingerprint", "component_id"), folder)
+    named = scratch.store(member.join(firsts, "label").select("fingerprint", "component_id"))
+    scratch.keep_only(each, named)
     return each.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
