@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.functions.aqi import aqi_category, aqi_from_tenths, mean_tenths
+from aerosift.functions.aqi import AQI_OF_TENTHS_SQL, aqi_category, aqi_from_tenths, mean_tenths
 from aerosift.functions.timeparts import truncate, utc_date
 
 CITY = ("country_code", "admin_area", "city")
@@ -246,3 +246,36 @@ SELECT category, count(*) AS sensors, count(*) / sum(count(*)) OVER () AS share
     WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS category
   FROM (SELECT sensor_index, arg_max(aqi, window_start) AS aqi FROM mart GROUP BY sensor_index))
 GROUP BY category""")
+
+
+AQI_TREND_SQL = _over_mart("""
+SELECT country_code, admin_area, city, date_trunc('hour', window_start) AS period_start,
+       avg(aqi) AS avg_aqi, avg(pm2_5_avg) AS avg_pm2_5, count(*) AS rows FROM mart GROUP BY ALL""")
+
+CURRENT_AQI_BY_AREA_SQL = _over_mart("""
+SELECT country_code, admin_area, city, avg(aqi) AS current_aqi, count(*) AS sensors, max(window_start) AS latest_window_start
+FROM mart m WHERE window_start = (SELECT max(window_start) FROM mart l WHERE l.sensor_index = m.sensor_index)
+GROUP BY country_code, admin_area, city""")
+
+CHANNEL_DIVERGENCE_SQL = _over_mart("""
+SELECT sensor_index, count(*) AS windows, avg(abs(pm2_5_a_avg - pm2_5_b_avg)) AS mean_abs_gap,
+       avg(abs(pm2_5_a_avg - pm2_5_b_avg) / ((pm2_5_a_avg + pm2_5_b_avg) / 2)) FILTER (WHERE pm2_5_a_avg + pm2_5_b_avg > 0) AS mean_rel_gap
+FROM mart GROUP BY sensor_index""")
+
+HUMIDITY_AQI_CORRELATION_SQL = _over_mart("SELECT corr(humidity_avg, aqi) AS correlation, count(*) AS rows FROM mart")
+
+HUMIDITY_AQI_BINS_SQL = _over_mart("""
+SELECT CAST(floor(humidity_avg / 10) * 10 AS INTEGER) AS bin_low, count(*) AS rows, avg(aqi) AS avg_aqi, avg(pm2_5_avg) AS avg_pm2_5
+FROM mart GROUP BY bin_low""")
+
+WORST_WINDOW_PER_CITY_SQL = _over_mart("""
+SELECT country_code, admin_area, city, window_start, sensor_index, aqi, pm2_5_avg, pm2_5_max
+FROM mart QUALIFY rank() OVER (PARTITION BY country_code, admin_area, city ORDER BY aqi DESC) = 1""")
+
+DAILY_CITY_AQI_SQL = _over_mart(f"""
+SELECT country_code, admin_area, city, day, pm2_5_avg, {AQI_OF_TENTHS_SQL} AS aqi, windows, unhealthy_windows, sensors FROM (
+  SELECT *, CAST(round(pm2_5_avg * 1000000) AS BIGINT) // 100000 AS t FROM (
+    SELECT country_code, admin_area, city, CAST(window_start AS DATE) AS day,
+           sum(pm2_5_avg * measurements) / sum(measurements) AS pm2_5_avg, count(*) AS windows,
+           count(*) FILTER (WHERE aqi > 100) AS unhealthy_windows, count(DISTINCT sensor_index) AS sensors
+    FROM mart GROUP BY ALL))""")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.aqi import aqi_category
 from aerosift.functions.timeparts import window_index
+from aerosift.operators.mart import AIR_QUALITY_MART_SQL
 
 
 def exceedance_episodes(mart: DataFrame, threshold: float = 35.0) -> DataFrame:
@@ -52,3 +53,23 @@ def aqi_category_changes(mart: DataFrame) -> DataFrame:
              "category", F.col("previous_aqi").cast("int").alias("previous_aqi"),
              F.col("aqi").cast("int").alias("aqi"),
              (F.col("aqi") > F.col("previous_aqi")).alias("worsened"))
+
+
+# Both in SQL (DuckDB dialect) over raw_readings and places.
+EXCEEDANCE_EPISODES_SQL = f"""
+WITH mart AS ({AIR_QUALITY_MART_SQL}),
+high AS (SELECT *, epoch(window_start) - 1800 * row_number() OVER (PARTITION BY sensor_index ORDER BY window_start) AS run
+         FROM mart WHERE pm2_5_avg > 35)
+SELECT sensor_index, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS windows,
+       max(aqi) AS peak_aqi, CAST(sum(measurements) AS BIGINT) AS measurements
+FROM high GROUP BY sensor_index, run"""
+
+AQI_CATEGORY_CHANGES_SQL = f"""
+WITH mart AS ({AIR_QUALITY_MART_SQL}),
+named AS (SELECT sensor_index, window_start, aqi, CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Moderate'
+    WHEN aqi <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN aqi <= 200 THEN 'Unhealthy'
+    WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS category FROM mart)
+SELECT sensor_index, window_start, lag(window_start) OVER o AS previous_window_start, lag(category) OVER o AS previous_category,
+       category, lag(aqi) OVER o AS previous_aqi, aqi, aqi > lag(aqi) OVER o AS worsened
+FROM named WINDOW o AS (PARTITION BY sensor_index ORDER BY window_start)
+QUALIFY category <> lag(category) OVER o"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosift.functions.timeparts import floor_to_seconds, seconds_between, utc_date
+from aerosift.operators.quality import VALID_READINGS_SQL
 
 
 def silent_sensors(watched: DataFrame, valid: DataFrame, raw: DataFrame) -> DataFrame:
@@ -198,3 +199,21 @@ def sensor_uptime_by_day(raw: DataFrame, valid: DataFrame, watched: DataFrame, s
     return due.join(answered, ["sensor_id", "day"], "left").select(
         "sensor_id", "day", "expected", F.coalesce("answered", F.lit(0)).alias("answered"),
         (F.coalesce("answered", F.lit(0)) / F.col("expected")).alias("uptime"))
+
+
+SILENT_SENSORS_SQL = f"""
+WITH last AS (SELECT sensor_index, max(time_stamp) AS last_valid_at FROM ({VALID_READINGS_SQL}) GROUP BY sensor_index)
+SELECT sensor_id, added_at, label, last_valid_at, last_valid_at IS NULL AS never_valid
+FROM watched_sensors LEFT JOIN last ON sensor_id = sensor_index
+WHERE last_valid_at IS NULL OR last_valid_at < (SELECT max(time_stamp) FROM raw_readings) - INTERVAL 24 HOUR"""
+
+SENSOR_RENAMES_SQL = f"""
+SELECT sensor_index, arg_min(name, record_id) AS kept_name, arg_max(name, record_id) AS last_name,
+       list_sort(list(DISTINCT name)) AS names
+FROM ({VALID_READINGS_SQL}) GROUP BY sensor_index HAVING count(DISTINCT name) > 1"""
+
+REPEATED_MEASUREMENTS_SQL = """
+SELECT sensor_index, data_time_stamp, count(*) AS copies, count(DISTINCT doc_id) AS distinct_docs,
+       min(record_id) AS first_record_id, max(record_id) AS last_record_id,
+       count(DISTINCT (pm2_5, pm2_5_a, pm2_5_b, humidity, temperature, pressure)) = 1 AS same_values
+FROM raw_readings WHERE sensor_index IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""

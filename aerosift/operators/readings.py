@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.aqi import aqi_from_tenths, mean_tenths, micro_units, pm25_aqi
+from aerosift.functions.aqi import AQI_OF_TENTHS_SQL, aqi_from_tenths, mean_tenths, micro_units, pm25_aqi
 from aerosift.functions.timeparts import truncate, utc_date, utc_hour, window_start
+from aerosift.operators.mart import AIR_QUALITY_MART_SQL
+from aerosift.operators.quality import VALID_READINGS_SQL
 
 CITY = ("country_code", "admin_area", "city")
 
@@ -157,3 +159,23 @@ def humidity_corrected_aqi(valid: DataFrame, abs_gap: float = 5.0, rel_gap: floa
         "window_start", "sensor_index", "measurements", "dropped", "pm2_5_avg",
         aqi_from_tenths(mean_tenths(F.col("sum_micro"), F.col("measurements"))).alias("aqi"), "pm2_5_corrected",
         F.when(F.col("pm2_5_corrected").isNotNull(), pm25_aqi(F.col("pm2_5_corrected"))).alias("corrected_aqi"))
+
+
+# In SQL (DuckDB dialect) over raw_readings and places.
+HOURLY_PROFILE_BY_COUNTRY_SQL = f"""
+WITH located AS (SELECT DISTINCT sensor_index, country_code FROM ({AIR_QUALITY_MART_SQL}))
+SELECT country_code, CAST(epoch_us(time_stamp) // 3600000000 % 24 AS INTEGER) AS hour, count(*) AS readings,
+       count(DISTINCT sensor_index) AS sensors, avg(pm2_5) AS pm2_5_avg
+FROM ({VALID_READINGS_SQL}) JOIN located USING (sensor_index) GROUP BY ALL"""
+
+DAILY_SENSOR_AQI_SQL = f"""
+SELECT sensor_index, day, measurements, windows, pm2_5_avg, {AQI_OF_TENTHS_SQL} AS aqi FROM (
+  SELECT sensor_index, CAST(time_stamp AS DATE) AS day, count(*) AS measurements,
+         count(DISTINCT epoch_us(time_stamp) // 1800000000) AS windows, avg(pm2_5) AS pm2_5_avg,
+         sum(CAST(round(pm2_5 * 1000000) AS BIGINT)) // (100000 * count(*)) AS t
+  FROM ({VALID_READINGS_SQL}) GROUP BY ALL)"""
+
+CHANNEL_FAULT_DAYS_SQL = f"""
+SELECT sensor_index, CAST(time_stamp AS DATE) AS day, count(*) AS readings, avg(abs(pm2_5_a - pm2_5_b)) AS mean_abs_gap,
+       avg(abs(pm2_5_a - pm2_5_b) / ((pm2_5_a + pm2_5_b) / 2)) FILTER (WHERE pm2_5_a + pm2_5_b > 0) AS mean_rel_gap
+FROM ({VALID_READINGS_SQL}) GROUP BY ALL HAVING mean_abs_gap > 5 AND mean_rel_gap > 0.7"""
