@@ -276,10 +276,12 @@ def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_documents_window(spark: SparkSession, root: str, window_start=None, window_end=None) -> DataFrame:
-    """Documents of one half-open window; by default the first full day of the data."""
-    start = window_start if window_start is not None else "2025-03-01 00:00:00"
-    end = window_end if window_end is not None else "2025-03-02 00:00:00"
-    return documents.scan_documents_window(read_table(spark, root, "sensor_documents"), start, end)
+    """Documents of one half-open window; by default the UTC day on which the first document landed."""
+    docs = read_table(spark, root, "sensor_documents")
+    if window_start is None or window_end is None:
+        day = docs.agg(F.floor(F.unix_micros(F.min("landed_at")) / 86_400_000_000).cast("bigint")).first()[0] or 0
+        window_start, window_end = (F.timestamp_seconds(F.lit((day + n) * 86_400)) for n in (0, 1))
+    return documents.scan_documents_window(docs, window_start, window_end)
 
 
 def late_documents(spark: SparkSession, root: str, grace_seconds: int = 0) -> DataFrame:

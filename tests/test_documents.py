@@ -73,3 +73,25 @@ def test_failure_classes(spark):
                                   "connection", "timeout", "request"])
     landed = landing.land_poll_responses(polls.unionByName(polls)).collect()
     assert len(landed) == 1 and landed[0].landed_date == dt.date(2025, 3, 1)
+
+
+def test_window_scan_reads_only_its_dates(spark, tmp_path):
+    """The same documents come back from a store with date partitions, by default those of the first day."""
+    import datetime as dt
+
+    from aerosift.plans import reports
+    from aerosift.sources import documents
+
+    # Made-up documents: one on each side of midnight, one exactly on it, and one with its time in microseconds.
+    midnight = 1_740_873_600
+    rows = [(str(i), dt.datetime(2025, 3, 1, 23), f'{{"time_stamp": {t}}}', dt.date(2025, 3, day))
+            for i, (t, day) in enumerate([(midnight - 1, 1), (midnight, 2), (midnight * 1_000_000, 2)])]
+    docs = spark.createDataFrame(rows, "doc_id string, landed_at timestamp, body string, landed_date date")
+    docs.drop("landed_date").write.parquet(f"{tmp_path}/sensor_documents.parquet")
+    docs.write.partitionBy("landed_date").parquet(f"{tmp_path}/store")
+    assert [r.doc_id for r in reports.scan_documents_window(spark, str(tmp_path)).collect()] == ["0"]
+    stored = documents.scan_documents_window(spark.read.parquet(f"{tmp_path}/store"), "2025-03-02 00:00:00", "2025-03-03 00:00:00")
+    assert [r.doc_id for r in stored.collect()] == ["1"]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "landed_date" in plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert [r.documents for r in documents.landing_delay_quantiles(docs).collect()] == [1, 1]
