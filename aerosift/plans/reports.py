@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosift.operators import dashboard, detail, episodes, geo, health, models, nearby, quality, readings
+from aerosift.operators import dashboard, detail, episodes, geo, health, models, nearby, quality, readings, surroundings
 from aerosift.plans import replay
 from aerosift.plans.build import BatchBuild
 from aerosift.sources import documents, landing, polling, raw_load
@@ -348,3 +348,21 @@ def nowcast_aqi(spark: SparkSession, root: str) -> DataFrame:
 def estimate_air_at_places(spark: SparkSession, root: str, radius: float = 2.0) -> DataFrame:
     b = batch_build(spark, root)
     return nearby.estimate_air_at_places(b.places, readings.daily_sensor_aqi(b.valid), b.points, radius)
+
+
+def cross_check_sensors(spark: SparkSession, root: str, radius: float = 0.5) -> DataFrame:
+    b = batch_build(spark, root)
+    return surroundings.cross_check_sensors(readings.daily_sensor_aqi(b.valid), b.sensors, b.points, radius)
+
+
+def pollution_events(spark: SparkSession, root: str, threshold: float = 35.0, radius: float = 1.0) -> DataFrame:
+    b = batch_build(spark, root)
+    return surroundings.pollution_events(readings.daily_sensor_aqi(b.valid), b.locations, threshold, radius)
+
+
+def api_outages(spark: SparkSession, root: str) -> DataFrame:
+    return landing.api_outages(read_table(spark, root, "poll_responses"))
+
+
+def trace_documents(spark: SparkSession, root: str) -> DataFrame:
+    return raw_load.trace_documents(read_table(spark, root, "sensor_documents"), read_table(spark, root, "raw_loads"))

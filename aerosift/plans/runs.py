@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift import schemas
-from aerosift.operators import dashboard, quality
+from aerosift.operators import dashboard, history, quality
 from aerosift.plans import jobs, publish
 from aerosift.plans.build import BatchBuild
 from aerosift.session import new_run_dir
@@ -164,3 +164,11 @@ def publish_dashboards(spark: SparkSession, root: str, range_start=None, range_e
     out = out_dir or new_run_dir(spark, "dashboards")
     mart = dashboard.in_range(jobs.read_mart(spark, stored_mart(spark, root, out)), range_start, range_end)
     return publish.publish_cards(spark, mart, f"{out}/dashboards")
+
+
+def build_sensor_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store every name, type and place of each sensor with its period of validity."""
+    out = out_dir or new_run_dir(spark, "history")
+    valid = quality.validate_readings(read_table(spark, root, "raw_readings"))
+    history.sensor_history(valid, read_table(spark, root, "places")).write.mode("overwrite").parquet(f"{out}/sensor_history")
+    return spark.read.parquet(f"{out}/sensor_history")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosift import schemas
-from aerosift.functions.timeparts import utc_date
+from aerosift.functions.timeparts import utc_date, window_end, window_index, window_start
 from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object, parsed
 from aerosift.sources.tables import read_or_empty
 
@@ -112,6 +112,33 @@ def poll_success_rate(polls: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
+def api_outages(polls: DataFrame, round_seconds: int = 600) -> DataFrame:
+    """Outages of the API: runs of poll rounds in which more than half of the polls failed.
+
+    A round without polls doesn't end an outage, as nothing shows that the API was
+    back.  ``main_class`` is the most frequent failure class.  Polls are counted
+    for each round first, so only one row for each round has to be put in order.
+    """
+    # A body matters only for telling polls apart, and its hash does that with fewer bytes to shuffle.
+    distinct = polls.select("sensor_id", "polled_at", "status", "error", F.sha2("body", 256).alias("body")).distinct() \
+        .withColumn("round", window_index("polled_at", round_seconds)).withColumn("failed", ~F.col("status").eqNullSafe(200))
+    rounds = distinct.groupBy("round").agg(
+        F.count("*").alias("polls"), F.count_if("failed").alias("failed"),
+        F.min(window_start("polled_at", round_seconds)).alias("start"), F.max(window_end("polled_at", round_seconds)).alias("end"),
+    ).withColumn("down", F.col("failed") * 2 > F.col("polls"))
+    outage = F.count_if(~F.col("down")).over(Window.orderBy("round"))
+    down = rounds.withColumn("outage", outage).where("down")
+    failures = distinct.where("failed").join(down.select("round", "outage"), "round")
+    causes = failures.groupBy("outage", failure_class().alias("cause")).agg(F.count("*").alias("n")) \
+        .groupBy("outage").agg(F.min_by("cause", F.struct(-F.col("n"), "cause")).alias("main_class"))
+    sensors = failures.groupBy("outage").agg(F.count_distinct("sensor_id").alias("sensors"))
+    return down.groupBy("outage").agg(
+        F.min("start").alias("outage_start"), F.max("end").alias("outage_end"), F.count("*").alias("rounds"),
+        F.sum("polls").alias("polls"), F.sum("failed").alias("failed"),
+    ).join(sensors, "outage").join(causes, "outage").select(
+        "outage_start", "outage_end", "rounds", "polls", "failed", "sensors", "main_class")
+
+
 # Reference SQL (DuckDB dialect) over poll_responses, used by tests.
 FAILURE_CLASS_SQL = """CASE WHEN status IS NULL AND starts_with(coalesce(error, ''), 'ConnectionError') THEN 'connection'
             WHEN status IS NULL AND contains(lower(coalesce(error, '')), 'timed out') THEN 'timeout'
@@ -134,3 +161,19 @@ SELECT sensor_id, CAST(polled_at AS DATE) AS day, count(*) AS polls,
        count(*) FILTER (WHERE status = 200) / count(*) AS success_rate
 FROM poll_responses WHERE sensor_id IN (SELECT sensor_id FROM watched_sensors)
 GROUP BY ALL"""
+
+API_OUTAGES_SQL = f"""
+WITH polls AS (
+  SELECT *, epoch_us(polled_at) // 600000000 AS round, status IS DISTINCT FROM 200 AS bad, {FAILURE_CLASS_SQL} AS cause
+  FROM (SELECT DISTINCT * FROM poll_responses)),
+rounds AS (
+  SELECT round, down, count(*) FILTER (WHERE NOT down) OVER (ORDER BY round) AS outage
+  FROM (SELECT round, count(*) FILTER (WHERE bad) > count(*) / 2 AS down FROM polls GROUP BY round)),
+hit AS (SELECT * FROM polls JOIN rounds USING (round) WHERE down),
+causes AS (
+  SELECT outage, cause FROM hit WHERE bad GROUP BY outage, cause
+  QUALIFY row_number() OVER (PARTITION BY outage ORDER BY count(*) DESC, cause) = 1)
+SELECT to_timestamp(min(round) * 600) AS outage_start, to_timestamp(max(round) * 600 + 600) AS outage_end,
+       count(DISTINCT round) AS rounds, count(*) AS polls, count(*) FILTER (WHERE bad) AS failed,
+       count(DISTINCT sensor_id) FILTER (WHERE bad) AS sensors, any_value(causes.cause) AS main_class
+FROM hit JOIN causes USING (outage) GROUP BY outage"""

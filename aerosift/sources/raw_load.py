@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, utc_date, window_start
 from aerosift.sources.documents import (
-    FLAT_COLUMNS, epoch_to_timestamp, flatten_documents, typed_documents, usable_time_stamp, with_shape,
+    FLAT_COLUMNS, epoch_to_timestamp, flatten_documents, quarantine_malformed_documents, typed_documents, usable_time_stamp,
+    with_shape,
 )
 from aerosift.sources.tables import read_or_empty
 
@@ -114,6 +115,24 @@ def raw_load_reconciliation(docs: DataFrame, raw: DataFrame, late_after_seconds:
     return out.select("day", z("documents"), z("raw_rows"), z("raw_docs"), z("reloaded_docs"), z("late_rows"))
 
 
+def trace_documents(docs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each document with the raw rows loaded from it: ``loaded``, ``reloaded``, ``orphan``, ``malformed`` or ``missing``.
+
+    ``loads`` is the load log (``record_id, doc_id, load_ts``).  An orphan was loaded
+    but isn't among the landed documents, and a missing one should have been
+    loaded.  Only the bodies of documents without a load are parsed.
+    """
+    loaded = loads.groupBy("doc_id").agg(
+        F.count("*").alias("loads"), F.min("record_id").alias("first_record_id"), F.min("load_ts").alias("first_load_ts"))
+    landed = docs.groupBy("doc_id").agg(F.min("landed_at").alias("landed_at"), F.lit(True).alias("landed"))
+    malformed = quarantine_malformed_documents(docs.join(loaded, "doc_id", "left_anti")).select("doc_id", "reason")
+    status = (F.when(F.col("landed").isNull(), "orphan").when(F.col("loads") > 1, "reloaded").when(F.col("loads") == 1, "loaded")
+              .when(F.col("reason").isNotNull(), "malformed").otherwise("missing"))
+    return landed.join(loaded, "doc_id", "full_outer").join(malformed, "doc_id", "left").select(
+        "doc_id", "landed_at", F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"), "first_record_id", "first_load_ts",
+        status.alias("status"))
+
+
 def _with_date(schema):
     from pyspark.sql import types as T
 

@@ -110,6 +110,39 @@ def test_whole_chain_runs_twice_with_one_result(spark, sf_tiny, tmp_path):
     assert {s for s, n in counts.items() if n} == {"documents_read", "documents_known"}
 
 
+def test_retired_rows_leave_all_tables(spark, tmp_path):
+    raw_path, dds, mart_path = (f"{tmp_path}/{name}" for name in ("raw", "dds", "mart"))
+    rows = [_reading(1, 1, _at(1, 1), 10.0), _reading(2, 1, _at(1, 1, 5), 20.0), _reading(3, 2, _at(2), 30.0),
+            _reading(4, 1, _at(1, 1, 5), 20.0, doc_id="2"),  # loaded again: its window keeps two readings
+            _reading(5, 1, _at(9), 40.0, doc_id="3"),  # the only reading of its window and day
+            _reading(6, 2, _at(2, 3), 700.0, doc_id="x"), _reading(7, 2, _at(2, 3), 50.0, doc_id="x")]  # the invalid first row stays
+    raw = _frame(spark, rows)
+    raw.withColumn("date", F.to_date("time_stamp")).write.partitionBy("date").parquet(raw_path)
+    jobs.run_detail_layer(spark, raw, _places(spark), dds)
+    jobs.run_mart(spark, dds, mart_path)
+    assert {(r.window_start, r.sensor_index) for r in jobs.read_mart(spark, mart_path).collect()} >= {(_at(9).replace(tzinfo=None), 1)}
+    assert jobs.retire_reloaded(spark, raw_path, dds, mart_path) == 3
+    assert {r.record_id for r in spark.read.parquet(raw_path).collect()} == {1, 2, 3, 6}
+    tables = jobs.read_detail_layer(spark, dds)
+    assert all({r.record_id for r in tables[t].collect()} == {1, 2, 3} for t in ("records", "weather_condition", "particles"))
+    assert tables["sensors"].count() == tables["sensor_location"].count() == 2
+    stored = jobs.read_mart(spark, mart_path).collect()
+    assert sorted((r.sensor_index, r.measurements, r.pm2_5_avg) for r in stored) == [(1, 2, 15.0), (2, 1, 30.0)]
+    assert jobs.retire_reloaded(spark, raw_path, dds, mart_path) == 0
+    assert sorted(jobs.read_mart(spark, mart_path).collect()) == sorted(stored)
+
+
+def test_every_document_is_traced(spark):
+    body = '{"api_version": "v", "time_stamp": 1740787200, "data_time_stamp": 1740787200, "sensor": {"sensor_index": 1}}'
+    docs = spark.createDataFrame([("once", _at(1), body), ("twice", _at(1), body), ("bad", _at(1), "{"), ("lost", _at(1), body), ("lost", _at(1), body),
+                                  ("bad but loaded", _at(1), "[]")], "doc_id string, landed_at timestamp, body string")
+    loads = spark.createDataFrame([(5, "once", _at(2)), (9, "twice", _at(2)), (7, "twice", _at(3)), (1, "gone", _at(2)), (2, "gone", _at(2)),
+                                   (3, "bad but loaded", _at(2))], "record_id bigint, doc_id string, load_ts timestamp")
+    got = {r.doc_id: (r.status, r.loads, r.first_record_id) for r in raw_load.trace_documents(docs, loads).collect()}
+    assert got == {"once": ("loaded", 1, 5), "twice": ("reloaded", 2, 7), "gone": ("orphan", 2, 1), "bad but loaded": ("loaded", 1, 3),
+                   "bad": ("malformed", 0, None), "lost": ("missing", 0, None)}
+
+
 def test_published_cards_change_together(spark, tmp_path):
     from aerosift import schemas
 
