@@ -48,3 +48,40 @@ def test_repeated_rows_are_compared_each(spark):
     documents = spark.createDataFrame([(1, text), (1, text), (2, " ".join(item)), (2, " ".join(item))], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id bigint, text string")
     assert [tuple(r) for r in find_contaminated(documents, benchmark).collect()] == [(2, [5], 1.0)]
+
+
+def _plain_search(documents, items, min_overlap=13):
+    """The matches that comparing every item with every place of every text gives."""
+    found = {}
+    for d, text in documents:
+        for i, item in items:
+            n = min(min_overlap, len(item))
+            for a in range(len(item) - n + 1):
+                for b in range(len(text) - n + 1):
+                    equal = sum(x == y for x, y in zip(item[a:a + n], text[b:b + n]))
+                    if n >= 5 and equal >= (n if len(item) < 8 else 0.8 * n):
+                        found[d, i] = max(found.get((d, i), 0), equal / n)
+    return found
+
+
+def test_equals_plain_search_for_items_of_all_lengths(spark):
+    rnd = random.Random(3)
+    items = [(i, [f"w{rnd.randint(0, 400)}" for _ in range(3 + i)]) for i in range(20)]
+    documents = []
+    for d in range(300):
+        passage = list(rnd.choice(items)[1])
+        for _ in range(rnd.randint(0, 3)):
+            passage[rnd.randrange(len(passage))] = "other"
+        cut = passage[:rnd.choice([13, 99])]
+        documents.append((d, [f"w{rnd.randint(0, 400)}" for _ in range(rnd.randint(0, 6))] + cut + ["end"] * rnd.randint(0, 2)))
+    frame = lambda rows, key: spark.createDataFrame([(k, " ".join(w)) for k, w in rows], f"{key} bigint, text string")
+    got = find_contaminated(frame(documents, "doc_id"), frame(items, "item_id")).collect()
+    want = _plain_search(documents, items)
+    assert {(r.doc_id, i) for r in got for i in r.item_ids} == want.keys()
+    assert all(r.share == max(want[r.doc_id, i] for i in r.item_ids) for r in got)
+
+
+def test_one_word_repeated_very_often(spark):
+    documents = spark.createDataFrame([(1, "ha " * 20_000), (2, "ha " * 12), (3, "ha ho " * 300)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(5, "ha " * 200)], "item_id bigint, text string")
+    assert [tuple(r) for r in find_contaminated(documents, benchmark).collect()] == [(1, [5], 1.0)]
