@@ -2,7 +2,7 @@
 
 A key in a tutorial is copied into many repositories of many owners; a key that
 somebody pasted by mistake stays with its owner.  So every candidate is hashed,
-and its distinct documents and sources are counted over the whole corpus.
+and its distinct repositories and owners are counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def find_candidates(text: str | None) -> list[dict]:
     return [{"kind": kind, "start": start, "end": end, "hash": _hash(value)} for start, kind, end, value in sorted(found)]
 
 
-def scan_secrets(documents: DataFrame, owner_column: str = "source", example_owners: int = 3) -> DataFrame:
+def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_column: str = "doc_id",
+                 example_owners: int = 3) -> DataFrame:
     """One row for each row of ``documents`` with the spans of its secrets.
 
     Three kinds follow fixed rules: ``assign`` (a named value), ``access`` (a cloud
@@ -63,9 +64,11 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", example_own
     other long run of mixed letters and digits.  ``live`` lists, in the order
     of ``spans``, whether a value has fewer than ``example_owners`` owners; values
     of more are examples that people copy.  Documents without an owner count as
-    one owner together.
+    one owner together.  ``owners`` and ``repositories`` hold, in the same order, how
+    many distinct ones have the value; where texts name no repository, each
+    document counts as one.  A live value in many repositories of one owner is in use there.
 
-    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, live``.
+    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, live, owners, repositories``.
     ``spans`` joins ``kind:start:end`` with commas, in code points with the end
     exclusive, by start and then kind; ``base_sha256`` is the digest of that text
     for the three ruled kinds alone.  A null text has no spans.
@@ -74,25 +77,28 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", example_own
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([find_candidates(t.as_py()) for t in batch.column(2)], _FOUND)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "owner", "found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), found], ["doc_id", "owner", "repository", "found"])
 
     folder = new_run_dir(documents.sparkSession, "secrets")
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                            F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"), F.col("text").alias("text"))
+                            F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"), F.col("text").alias("text"),
+                            F.col(repository_column).cast("string").alias("repository"))
     scanned = stored(rows.mapInArrow(
-        run, "doc_id bigint, owner string, found array<struct<kind:int,start:bigint,end:bigint,hash:bigint>>")
+        run, "doc_id bigint, owner string, repository string, found array<struct<kind:int,start:bigint,end:bigint,hash:bigint>>")
         .withColumn("row", F.monotonically_increasing_id()), folder)
-    each = scanned.select("row", "owner", "doc_id", F.explode("found").alias("c")).select("row", "owner", "doc_id", "c.*")
-    owners = each.groupBy("hash", "owner").agg(F.count("*").alias("n")).groupBy("hash").agg(F.count("*").alias("owners"))
+    each = scanned.select("row", "owner", "repository", F.explode("found").alias("c")).select("row", "owner", "repository", "c.*")
+    # Step by step, so that a value copied everywhere is counted in many groups before its own.
+    spread = each.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count("*").alias("n")) \
+        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     labels = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
-    judged = each.join(owners, "hash").select(
-        "row", "kind", "start", (F.col("owners") < example_owners).alias("live"),
+    judged = each.join(spread, "hash").select(
+        "row", "kind", "start", "owners", "repositories", (F.col("owners") < example_owners).alias("live"),
         F.concat_ws(":", labels, "start", "end").alias("span"))
-    by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "span", "live"))).alias("s"))
-    spans = F.coalesce("s", F.array().cast("array<struct<start:bigint,kind:int,span:string,live:boolean>>"))
+    by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "span", "live", "owners", "repositories"))).alias("s"))
+    spans = F.coalesce("s", F.array().cast("array<struct<start:bigint,kind:int,span:string,live:boolean,owners:bigint,repositories:bigint>>"))
     every = scanned.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", spans.alias("s"))
     count = lambda kind: F.size(F.filter("s", lambda x: x.kind == kind)).cast("bigint")
     return every.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(F.array_join(F.transform(F.filter("s", lambda x: x.kind < 3), lambda x: x.span), ","), 256).alias("base_sha256"),
-        F.array_join(F.col("s.span"), ",").alias("spans"), F.col("s.live").alias("live"))
+        F.array_join(F.col("s.span"), ",").alias("spans"), *[F.col(f"s.{c}").alias(c) for c in ("live", "owners", "repositories")])
