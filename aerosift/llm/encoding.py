@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,7 +24,12 @@ _WORDS = re.compile(f"[^{WHITE}]+")
 _PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _NOT_WHITE = "\x1c\x1d\x1e\x1f"
 _UNUSUAL_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_TABLE_SIZE = 400_000
+# An apostrophe can begin a contraction, which has tokens of its own.
+_PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
+_LATIN_END = "\u0250"
+# How byte-level vocabularies write a space, and others the end of a word.
+_SPACE, _WORD_END = "\u0120", "</w>"
+_TABLE_SIZE = 300_000
 _LONG_PIECE = 100
 _BATCH_PIECES = 20_000
 _SLICE_CHARS = 2_000_000
@@ -66,8 +72,12 @@ class TextEncoder:
         self.specials = [t["content"] for t in special]
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.keeps_space = bool(self._direct(" "))
-        self._alone: dict[str, bytes] = {}
-        self._after_space: dict[str, bytes] = {}
+        self.ignores_case = self._direct("A") == self._direct("a")
+        vocabulary = self.library.get_vocab()
+        self.at_edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.at_edge[[i for t, i in vocabulary.items() if (t[:1] == _SPACE if self.keeps_space else t.endswith(_WORD_END))]] = True
+        self._alone = PieceTable()
+        self._after_space = PieceTable()
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
@@ -88,14 +98,14 @@ class TextEncoder:
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
         if not self.keeps_space:
             words = [split_words(t) for t in texts]
-            with _Learned(self, self._alone, words, "") as ids:
+            with Learned(self, self._alone, words, "") as ids:
                 return [b"".join(map(ids, w)) for w in words]
         first, rest = [], []
         for text in texts:
             pieces = self._plain_pieces(text)
             first.append(_PIECES.findall(text) if pieces is None else pieces[:1])
             rest.append([] if pieces is None else pieces[1:])
-        with _Learned(self, self._alone, first, "") as alone, _Learned(self, self._after_space, rest, " ") as spaced:
+        with Learned(self, self._alone, first, "") as alone, Learned(self, self._after_space, rest, " ") as spaced:
             return [b"".join([*map(alone, a), *map(spaced, b)]) for a, b in zip(first, rest)]
 
     @staticmethod
@@ -111,36 +121,79 @@ class TextEncoder:
     def learn(self, table: dict, pieces: set[str], before: str = "", keep: Callable = bytes) -> None:
         """Add to ``table`` what ``keep`` makes of the ids of pieces that it lacks.
 
-        A final stop or comma after letters has tokens of its own.
+        Punctuation after letters has tokens of its own, and capitals may have those
+        of small letters, so the library only sees each different run of letters.
         """
-        ends = {p: p[:-1] for p in pieces if p[-1:] in (".", ",") and p[:-1].isalpha()}
-        bare = [p for p in {*(pieces - ends.keys()), *ends.values()}.difference(table)]
-        plain = [p for p in bare if not any(s in p for s in self.specials)]
-        for p in set(bare).difference(plain):
+        parts = {}
+        for p in pieces:
+            core = p.rstrip(_PUNCTUATION)
+            if core.isalpha() and len(p) <= _LONG_PIECE:
+                parts[p] = (core.lower() if self.ignores_case and max(core) < _LATIN_END else core), p[len(core):]
+        cores = {core for core, _ in parts.values()}.difference(table)
+        whole = pieces.difference(parts)
+        plain = [p for p in whole if not any(s in p for s in self.specials)]
+        for p in whole.difference(plain):
             table[p] = keep(self._direct(p if p[:1] == "\n" else before + p))
-        for at in range(0, len(plain), _BATCH_PIECES):
-            part = plain[at:at + _BATCH_PIECES]
-            joined = self.mark.join([p if p[:1] == "\n" else before + p for p in part])
-            ids = np.array(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            data, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
-            starts = [0, *((cuts + 1) * width).tolist()]
-            for p, a, b in zip(part, starts, [*(cuts * width).tolist(), len(data)]):
-                table[p] = keep(data[a:b])
-        marks = {c: keep(self._direct(c)) for c in ".,"} if ends else {}
-        for p, core in ends.items():
-            table[p] = table[core] + marks[p[-1]]
-
-
-class _Learned:
-    """Gives the ids of pieces after learning the new ones; forgets very long ones at the end."""
-
-    def __init__(self, encoder: TextEncoder, table: dict[str, bytes], texts: list[list[str]], before: str):
-        if len(table) > _TABLE_SIZE:
-            table.clear()
+        for some, encode in ((list(cores), self._encode_letters), (plain, self._encode_marked)):
+            for at in range(0, len(some), _BATCH_PIECES):
+                part = some[at:at + _BATCH_PIECES]
+                table.update(zip(part, map(keep, encode(part, before))))
+        tails = {tail: keep(self._direct(tail)) for tail in {tail for _, tail in parts.values()} if tail}
+        for p, (core, tail) in parts.items():
+            table[p] = table[core] + tails[tail] if tail else table[core]
+
+    def _encode_joined(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def _split(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        data, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+        return [data[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist())]
+
+    def _encode_marked(self, pieces: list[str], before: str) -> list[bytes]:
+        """The ids of each piece, sent together with a special token between them."""
+        ids = self._encode_joined(self.mark.join([p if p[:1] == "\n" else before + p for p in pieces]))
+        cuts = np.flatnonzero(ids == self.mark_id)
+        return self._split(ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+
+    def _encode_letters(self, words: list[str], before: str) -> list[bytes]:
+        """The ids of words of letters, sent together as one text where tokens show where each word begins or ends."""
+        if before or not self.keeps_space:
+            ids = self._encode_joined(before + " ".join(words))
+            edges = np.flatnonzero(self.at_edge[ids])
+            if len(edges) == len(words):
+                if self.keeps_space:
+                    return self._split(ids, edges, np.append(edges[1:], len(ids)))
+                return self._split(ids, np.append(0, edges[:-1] + 1), edges + 1)
+        return self._encode_marked(words, before)
+
+
+class PieceTable(dict):
+    """Ids of pieces.  When it is full, only those that are used again stay."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def make_room(self) -> None:
+        if len(self) > _TABLE_SIZE:
+            self.older = dict(self)
+            self.clear()
+
+    def recall(self, pieces: set[str]) -> set[str]:
+        """Take back the pieces that were known before; gives the others."""
+        known = pieces.intersection(self.older)
+        self.update(zip(known, map(self.older.__getitem__, known)))
+        return pieces - known
+
+
+class Learned:
+    """Gives the ids of pieces, or what ``keep`` makes of them, after learning the new ones; forgets very long ones at the end."""
+
+    def __init__(self, encoder: TextEncoder, table: PieceTable, texts: list[list[str]], before: str = "", keep: Callable = bytes):
+        table.make_room()
         self.table = table
-        new = set().union(*texts).difference(table)
-        encoder.learn(table, new, before)
+        new = table.recall(set().union(*texts).difference(table))
+        encoder.learn(table, new, before, keep)
         self.long = [p for p in new if len(p) > _LONG_PIECE]
 
     def __enter__(self):

@@ -6,8 +6,8 @@ word's token count, which is taken from the tokenizers library when that
 transition is first needed and kept.
 
 A chunk of text maps the state before it to the state after it and a count,
-and the maps of neighbouring chunks compose associatively.  So the chunks of a
-very long text are read independently, and their maps are combined in pairs.
+and the maps of neighbouring chunks compose associatively.  So the chunks of all
+texts are read independently, and the maps of each text are combined in pairs.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.llm.encoding import TextEncoder, encoder_for, split_words
+from aerosift.llm.encoding import Learned, PieceTable, TextEncoder, encoder_for, split_words
 
 CHUNK_CHARS = 1 << 16
-_TABLE_SIZE = 1_000_000
 _SLICE_CHARS = 2_000_000
 
 
@@ -43,28 +42,25 @@ class CountingTransducer:
         if encoder.keeps_space:
             raise ValueError("the tokenizer must drop white space")
         self.encoder = encoder
-        self.emits: dict[str, int] = {"": 0}
+        self.emits = PieceTable()
 
-    def learn(self, words: set[str]) -> None:
-        """Add the transitions for new words."""
-        if len(self.emits) > _TABLE_SIZE:
-            self.emits = {"": 0}
+    def _emitted(self, texts: list[list[str]]) -> list[int]:
+        """The tokens that the transitions at the ends of these words emit, added up for each list."""
         width = self.encoder.dtype.itemsize
-        self.encoder.learn(self.emits, words.difference(self.emits), keep=lambda ids: len(ids) // width)
-
-    def _emitted(self, word: str) -> int:
-        if word not in self.emits:
-            self.learn({word})
-        return self.emits[word]
-
-    def chunk_map(self, chunk: str) -> ChunkMap:
-        words = split_words(chunk)
-        if words == [chunk] or not chunk:
-            return ChunkMap(chunk, 0, None)
-        head = "" if _is_white(chunk[0]) else words.pop(0)
-        tail = "" if _is_white(chunk[-1]) else words.pop()
-        self.learn(set(words))
-        return ChunkMap(head, sum(map(self._emitted, words)), tail)
+        with Learned(self.encoder, self.emits, texts, keep=lambda ids: len(ids) // width) as tokens:
+            return [sum(map(tokens, words)) for words in texts]
+
+    def chunk_maps(self, chunks: list[str]) -> list[ChunkMap]:
+        ends, inside = [], []
+        for chunk in chunks:
+            words = split_words(chunk)
+            if words == [chunk]:
+                ends.append((chunk, None))
+                words = []
+            else:
+                ends.append(("" if _is_white(chunk[0]) else words.pop(0), "" if _is_white(chunk[-1]) else words.pop()))
+            inside.append(words)
+        return [ChunkMap(head, tokens, tail) for (head, tail), tokens in zip(ends, self._emitted(inside))]
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         """The map of two neighbouring chunks."""
@@ -72,35 +68,36 @@ class CountingTransducer:
             return ChunkMap(a.head + b.head, b.tokens, b.tail)
         if b.tail is None:
             return ChunkMap(a.head, a.tokens, a.tail + b.head)
-        return ChunkMap(a.head, a.tokens + self._emitted(a.tail + b.head) + b.tokens, b.tail)
+        return ChunkMap(a.head, a.tokens + self._emitted([[a.tail + b.head]])[0] + b.tokens, b.tail)
 
-    def count_long(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
-        maps = [self.chunk_map(text[at:at + chunk_chars]) for at in range(0, len(text), chunk_chars)]
+    def _whole(self, maps: list[ChunkMap]) -> ChunkMap:
         while len(maps) > 1:
             pairs = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])]
             maps = pairs + maps[len(pairs) * 2:]
-        return sum(self._emitted(m.head) + m.tokens + self._emitted(m.tail or "") for m in maps)
+        return maps[0] if maps else ChunkMap("", 0, None)
 
-    def count(self, texts: list[str | None]) -> list[int]:
+    def count(self, texts: list[str | None], chunk_chars: int = CHUNK_CHARS) -> list[int]:
         """The number of tokens of each whole text; a null has none."""
-        out: list[int] = []
-        waiting: list[list[str]] = []
+        maps: list[list[ChunkMap]] = [[] for _ in texts]
+        waiting: list[tuple[int, str]] = []
         size = 0
+
+        def read() -> None:
+            for (i, _), found in zip(waiting, self.chunk_maps([chunk for _, chunk in waiting])):
+                maps[i].append(found)
+            waiting.clear()
+
         for i, text in enumerate(texts):
-            if text and len(text) > CHUNK_CHARS:
-                out += self._count_words(waiting) + [self.count_long(text)]
-                waiting, size = [], 0
-                continue
-            waiting.append(split_words(text or ""))
-            size += len(text or "")
-            if size > _SLICE_CHARS:
-                out += self._count_words(waiting)
-                waiting, size = [], 0
-        return out + self._count_words(waiting)
-
-    def _count_words(self, texts: list[list[str]]) -> list[int]:
-        self.learn(set().union(*texts))
-        return [sum(map(self.emits.__getitem__, words)) for words in texts]
+            for at in range(0, len(text or ""), chunk_chars):
+                waiting.append((i, text[at:at + chunk_chars]))
+                size += len(waiting[-1][1])
+                if size > _SLICE_CHARS:
+                    read()
+                    size = 0
+        read()
+        whole = [self._whole(m) for m in maps]
+        ends = self._emitted([[word for word in (m.head, m.tail) if word] for m in whole])
+        return [m.tokens + n for m, n in zip(whole, ends)]
 
 
 def _is_white(char: str) -> bool:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from aerosift.llm import packing, token_counts, token_files
+from aerosift.llm import encoding, packing, token_counts, token_files
 from aerosift.llm.encoding import TextEncoder, tokenizer_spec
 
 ODD = [
@@ -17,6 +17,7 @@ ODD = [
     "don't we'll I'd'", "it''s 's", "foo,bar.", "foo.", "foo...", "3.14, 15.", "Ünïcode É.", "ΑΣ ΟΔΟΣ. ςσ", "İstanbul", "á é.",
     "a\tb\r\nc", "a\x0bb\x1cc \x1c d\x1f", "x\xa0y", " x 　y ", "a\x85b", "<|endoftext|>", "a<|endoftext|>b <|startoftext|> c",
     "<|endoftext|>.", "日本語のテキスト。 漢字, かな.", "नमस्ते दुनिया.", "👩‍👩‍👧 😀,", "word" * 400, "ﬁ ﬀ.", "\x00 \x01.", "ſ K", " .", " ,a", "a .", "٣٤.",
+    "foo***", "foo.###", "foo)'s", "foo'", "foo_bar_", "foo&&'d", "FOO!", "ΑΣ!", "İS.", "ÉÑ ŒŸ", "K-Å", "ǅ Ǆ.", "´a` `b´", "<|endoftext|>!!", "ab<|",
 ]
 
 
@@ -43,11 +44,21 @@ def test_counts_equal_library_at_every_chunk_size():
     want = [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
     assert transducer.count(texts) == want
     for size in (1, 3, 17, 1000):
-        assert [transducer.count_long(t or "", size) for t in texts] == want
+        assert transducer.count(texts, size) == want
     with pytest.raises(ValueError):
         token_counts.CountingTransducer(TextEncoder(tokenizer_spec("byte_bpe_50k.json")))
 
 
+def test_words_stay_right_when_the_table_is_full(monkeypatch):
+    """Words are forgotten, taken back and learned again."""
+    monkeypatch.setattr(encoding, "_TABLE_SIZE", 50)
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        spec = tokenizer_spec(name)
+        encoder, library = TextEncoder(spec), Tokenizer.from_str(spec)
+        for text in _texts() + _texts()[::-1]:
+            assert encoder.encode([text])[0].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def _documents(spark):
     rows = [(i * 7 % 2003 - 5, t, "x") for i, t in enumerate(_texts())] + [(5000, "long text, " * 30_000, None)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, length string").repartition(5), dict(r[:2] for r in rows)
