@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 from aerosift.llm import lines
+from aerosift.operators.graph import connected_components
+from aerosift.session import Scratch
 
 
 def _similar(a, b):
@@ -82,6 +84,25 @@ def test_large_families_of_edited_lines(spark):
     assert not got - want and len(want - got) <= 0.01 * len(want)
 
 
+def test_one_link_between_two_groups(spark):
+    """Two crowds of similar lines are one group if a single line of each is similar to the other."""
+    rnd = random.Random(5)
+    edited = lambda words, *at: [w if n not in at else "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for n, w in enumerate(words)]
+    left = edited([""] * 40, *range(40))
+    bridge = edited(left, 0, 1)
+    other = edited(bridge, 2, 3, 4)
+    right = edited(other, 5, 6)
+    crowd = [edited(words, rnd.randrange(8, 40)) for _ in range(80) for words in (left, right)]
+    texts = [" ".join(words) for words in [*crowd, bridge, other]]
+    assert len(_removed(list(enumerate(texts)))) == len(texts) - 1
+    _, sizes, parities = lines.signatures(texts)
+    members = spark.createDataFrame(
+        [(1, n, len(texts), *map(int, rest)) for n, rest in enumerate(zip(sizes, *parities))],
+        "band bigint, id bigint, n bigint, n_grams bigint, " + ", ".join(f"{p} bigint" for p in lines.PARITIES))
+    links = lines._links(members, spark.createDataFrame(list(enumerate(texts)), "id bigint, line string"), 0.8, Scratch(spark, "test"))
+    assert {r.label for r in connected_components(links).collect()} == {0}
+
+
 def test_rows_that_share_an_id(spark):
     rows = [(1, "only this row says so\nshared line of text"), (1, "another text altogether\nshared line of text"), (None, "shared line of text")]
     cleaned = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
