@@ -75,7 +75,7 @@ def poll_rounds_stream(spark: SparkSession, watched: DataFrame, answers, out_dir
         if start is None:
             return
         stored = f"{out_dir}/answers/batch={batch_id}"
-        polling.poll(polling.poll_schedule(watched, start, end), answers).write.mode("overwrite").parquet(stored)
+        polling.poll(watched, start, end, answers).write.mode("overwrite").parquet(stored)
         answered = spark.read.parquet(stored)
         ok = (F.col("outcome") == "ok") & F.col("body").isNotNull()
         documents = landing.land_poll_responses(answered.where(ok)).withColumn(

@@ -175,3 +175,14 @@ def test_poll_rounds_resume_with_the_next_round(spark, sf_tiny, tmp_path):
     assert got.count() == ok.count() == got.select("doc_id").distinct().count() and got.select(*keys, "body").exceptAll(ok).count() == 0
     failed = spark.read.parquet(f"{tmp_path}/fetch_failures")
     assert failed.count() == answered.count() - ok.count() > 0
+
+
+def test_recorded_polls_list_no_rounds(spark):
+    """Sensors watched for centuries cost nothing in the rounds without a response; the row is made up."""
+    from aerosift.sources.polling import RecordedAnswers, poll
+
+    watched = spark.sql("SELECT 1L AS sensor_id, timestamp'1900-01-01' AS added_at")
+    polls = spark.sql("SELECT 1L AS sensor_id, timestamp'2025-03-01 00:01:00' AS polled_at, 200 AS status, 'x' AS body, CAST(null AS string) AS error")
+    found = poll(watched, -2_208_988_800, 1_740_787_200, RecordedAnswers(polls))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.sensor_id, r.outcome) for r in found.collect()] == [(1, "ok")]
