@@ -78,8 +78,19 @@ def parsed(docs: DataFrame) -> DataFrame:
     The parser ignores what follows a value, so the body is parsed as the only
     element of an array, once, and must not give a second one.
     """
-    wrapped = docs.withColumn("v", F.expr("try_parse_json(concat('[', body, ']'))"))
-    return wrapped.withColumn("v", F.when(_get("v", "$[1]").isNull(), _get("v", "$[0]")))
+    wrapped = _once(docs, v=F.expr("try_parse_json(concat('[', body, ']'))"))
+    return _once(wrapped, v=F.when(_get("v", "$[1]").isNull(), _get("v", "$[0]")))
+
+
+def _once(df: DataFrame, **values: Column) -> DataFrame:
+    """``df`` with columns that are computed once for each row, however often later steps use them.
+
+    Spark copies the expression of a plain column into every filter and column that
+    reads it, and a body would be parsed again for each.  It does not do so with
+    the output of a generator.
+    """
+    return df.select(*[c for c in df.columns if c not in values],
+                     F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
 def epoch_field(v: str, path: str) -> Column:
@@ -108,7 +119,7 @@ def quarantine_reason(v: str = "v") -> Column:
 
 def with_shape(docs: DataFrame) -> DataFrame:
     """Distinct documents, parsed, with ``reason`` (null for well-formed ones)."""
-    return parsed(docs.dropDuplicates(["doc_id"])).withColumn("reason", quarantine_reason("v"))
+    return _once(parsed(docs.dropDuplicates(["doc_id"])), reason=quarantine_reason("v"))
 
 
 def quarantine_malformed_documents(docs: DataFrame) -> DataFrame:
@@ -124,7 +135,7 @@ def typed_documents(shaped: DataFrame, *keep: str) -> DataFrame:
     """
     # The sensor object is extracted once; each field is then read from it.
     fields = [_typed("s", f'$["{src}"]', t).alias(dst) for src, dst, t in SENSOR_FIELDS]
-    return shaped.withColumn("s", _get("v", "$.sensor")).select(
+    return _once(shaped, s=_get("v", "$.sensor")).select(
         "doc_id", "landed_at", "reason",
         _typed("v", "$.api_version", "string").alias("api_version"),
         epoch_to_timestamp(epoch_field("v", "$.time_stamp")).alias("time_stamp"),
@@ -150,8 +161,8 @@ def usable_time_stamp(docs: DataFrame) -> DataFrame:
     """Distinct documents whose body is a JSON object with a time_stamp that gives a moment, with it as ``t``."""
     p = parsed(docs.dropDuplicates(["doc_id"]))
     t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
-    return p.select("doc_id", "landed_at", t.alias("t"),
-                    quarantine_reason("v").alias("reason")).where(epoch_to_timestamp(F.col("t")).isNotNull())
+    return _once(p, t=t, reason=quarantine_reason("v")).select("doc_id", "landed_at", "t", "reason") \
+        .where(epoch_to_timestamp(F.col("t")).isNotNull())
 
 
 def scan_documents_window(docs: DataFrame, start, end) -> DataFrame:

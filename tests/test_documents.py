@@ -95,3 +95,11 @@ def test_window_scan_reads_only_its_dates(spark, tmp_path):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "landed_date" in plan[plan.index("PartitionFilters"):].split("]")[0]
     assert [r.documents for r in documents.landing_delay_quantiles(docs).collect()] == [1, 1]
+
+
+def test_bodies_are_parsed_once(spark):
+    """Filters and columns on parsed fields share one parse of each body."""
+    docs = spark.createDataFrame([("a", dt.datetime(2025, 3, 1), "{}")], "doc_id string, landed_at timestamp, body string")
+    for job in (documents.late_documents, documents.flatten_documents, documents.quarantine_malformed_documents):
+        plan = job(docs)._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+        assert plan.count("parsejson") == 1
