@@ -1,9 +1,10 @@
 """Landed sensor documents: shape checks, flattening and time-window scans.
 
-Bodies are parsed once with ``try_parse_json`` into a VARIANT and every field is
-read with ``variant_get``; kinds are checked with ``schema_of_variant`` so a
-numeric string is not a number and a JSON null is not a missing key.  All of it
-runs inside the JVM with whole-stage code generation, no Python per row.
+Bodies are parsed once with ``try_parse_json`` into a VARIANT, and one cast takes
+all fields of an object out of it, each as a small VARIANT of its own; their kinds
+are checked with ``schema_of_variant`` so a numeric string is not a number and a
+JSON null is not a missing key.  Copies of a document are dropped after that, when
+its row is narrow.  All of it runs inside the JVM, no Python per row.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, seconds_between, utc_date, window_start
 
-NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-
 # Reasons a document cannot become a raw row, in the order they are checked.
 QUARANTINE_REASONS = ("invalid_json", "no_time_stamp", "no_data_time_stamp", "no_sensor", "bad_sensor")
 
@@ -40,46 +39,42 @@ SENSOR_FIELDS = (
 )
 
 
-def _get(v: str, path: str) -> Column:
-    return F.expr(f"variant_get({v}, '{path}')")
-
-
-def kind(v: str, path: str) -> Column:
-    """Kind of the JSON value at ``path`` (``'BIGINT'``, ``'STRING'``, ``'VOID'``...); null if absent."""
-    return F.expr(f"schema_of_variant(variant_get({v}, '{path}'))")
+def _fields(names) -> str:
+    """The type of an object whose fields stay as they are."""
+    return f"struct<{', '.join(f'`{name}`: variant' for name in names)}>"
 
 
-def is_number(k: Column) -> Column:
-    return F.coalesce(k.rlike(NUMBER_KINDS), F.lit(False))
+def is_number(field: str) -> Column:
+    # Of BIGINT, DOUBLE and DECIMAL(p,s) a few letters are enough.
+    return F.coalesce(F.expr(f"left(schema_of_variant({field}), 3)").isin("BIG", "DOU", "DEC"), F.lit(False))
 
 
-def is_object(k: Column) -> Column:
-    return F.coalesce(k.startswith("OBJECT"), F.lit(False))
-
-
-def _typed(v: str, path: str, spark_type: str) -> Column:
-    """The value at ``path`` as ``spark_type``; null when missing, JSON null or of the wrong kind.
+def _typed(field: str, spark_type: str) -> Column:
+    """The value of a field as ``spark_type``; null when missing, JSON null or of the wrong kind.
 
     Integers accept any JSON number and round it half away from zero.
     """
-    k = kind(v, path)
     if spark_type == "string":
-        return F.when(k == "STRING", F.expr(f"try_variant_get({v}, '{path}', 'string')"))
+        return F.when(F.expr(f"schema_of_variant({field})") == "STRING", F.expr(f"try_variant_get({field}, '$', 'string')"))
     if spark_type in ("int", "bigint"):
-        value = F.expr(f"try_cast(round(try_variant_get({v}, '{path}', 'decimal(38,10)'), 0) as {spark_type})")
+        value = F.expr(f"try_cast(round(try_variant_get({field}, '$', 'decimal(38,10)'), 0) as {spark_type})")
     else:
-        value = F.expr(f"try_variant_get({v}, '{path}', 'double')")
-    return F.when(is_number(k), value)
+        value = F.expr(f"try_variant_get({field}, '$', 'double')")
+    return F.when(is_number(field), value)
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Documents with their body parsed into a VARIANT column ``v``; null unless the whole body is one JSON value.
+    """Documents with the fields of their body as ``v`` and its time_stamp in exact seconds as ``t``.
 
-    The parser ignores what follows a value, so the body is parsed as the only
-    element of an array, once, and must not give a second one.
+    ``v`` is null unless the whole body is one JSON object, and ``t`` unless the
+    time_stamp is a number.  The parser ignores what follows a value, so the body is
+    parsed as the only element of an array, once, and must not give a second one.
     """
     wrapped = _once(docs, v=F.expr("try_parse_json(concat('[', body, ']'))"))
-    return _once(wrapped, v=F.when(_get("v", "$[1]").isNull(), _get("v", "$[0]")))
+    envelope = _fields(("api_version", "time_stamp", "data_time_stamp", "sensor"))
+    alone = F.expr("variant_get(v, '$[1]')").isNull()
+    opened = _once(wrapped, v=F.when(alone, F.expr(f"try_variant_get(v, '$[0]', '{envelope}')")))
+    return _once(opened, t=epoch_field("v.time_stamp"))
 
 
 def _once(df: DataFrame, **values: Column) -> DataFrame:
@@ -93,9 +88,9 @@ def _once(df: DataFrame, **values: Column) -> DataFrame:
                      F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
-def epoch_field(v: str, path: str) -> Column:
+def epoch_field(field: str) -> Column:
     """A numeric epoch-seconds field as exact seconds (decimal); null if not a number."""
-    return F.when(is_number(kind(v, path)), F.expr(f"try_variant_get({v}, '{path}', 'decimal(38,9)')"))
+    return F.when(is_number(field), F.expr(f"try_variant_get({field}, '$', 'decimal(38,9)')"))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -104,65 +99,54 @@ def epoch_to_timestamp(seconds: Column) -> Column:
                   F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint")))
 
 
-def quarantine_reason(v: str = "v") -> Column:
-    """First failed shape check of a parsed document, or null when it is well formed."""
-    top = F.expr(f"schema_of_variant({v})")
-    sensor = kind(v, "$.sensor")
-    return (
-        F.when(~is_object(top), F.lit("invalid_json"))
-        .when(epoch_to_timestamp(epoch_field(v, "$.time_stamp")).isNull(), F.lit("no_time_stamp"))
-        .when(epoch_to_timestamp(epoch_field(v, "$.data_time_stamp")).isNull(), F.lit("no_data_time_stamp"))
-        .when(sensor.isNull(), F.lit("no_sensor"))
-        .when(~is_object(sensor), F.lit("bad_sensor"))
-    )
-
-
 def with_shape(docs: DataFrame) -> DataFrame:
-    """Distinct documents, parsed, with ``reason`` (null for well-formed ones)."""
-    return _once(parsed(docs.dropDuplicates(["doc_id"])), reason=quarantine_reason("v"))
+    """Parsed documents with both times, the fields of their sensor as ``s`` and ``reason``.
+
+    ``reason`` is the first failed shape check, or null for a well-formed document.
+    """
+    shaped = _once(parsed(docs), s=F.expr(f"try_variant_get(v.sensor, '$', '{_fields(src for src, _, _ in SENSOR_FIELDS)}')"),
+                   time_stamp=epoch_to_timestamp(F.col("t")), data_time_stamp=epoch_to_timestamp(epoch_field("v.data_time_stamp")))
+    invalid_json, no_time_stamp, no_data_time_stamp, no_sensor, bad_sensor = map(F.lit, QUARANTINE_REASONS)
+    return _once(shaped, reason=F.when(F.col("v").isNull(), invalid_json)
+                 .when(F.col("time_stamp").isNull(), no_time_stamp)
+                 .when(F.col("data_time_stamp").isNull(), no_data_time_stamp)
+                 .when(F.col("v.sensor").isNull(), no_sensor)
+                 .when(F.col("s").isNull(), bad_sensor))
 
 
 def quarantine_malformed_documents(docs: DataFrame) -> DataFrame:
     """Each distinct document that cannot become a raw row, with the first reason."""
-    return with_shape(docs).where(F.col("reason").isNotNull()).select("doc_id", "landed_at", "reason")
+    # Spark sorts all rows to drop copies that carry a string, but not for a number.
+    reasons = F.array(*map(F.lit, QUARANTINE_REASONS))
+    numbered = with_shape(docs).select("doc_id", "landed_at", F.array_position(reasons, F.col("reason")).alias("number"))
+    return numbered.dropDuplicates(["doc_id"]).where("number > 0").select(
+        "doc_id", "landed_at", F.element_at(reasons, F.col("number").cast("int")).alias("reason"))
 
 
-def typed_documents(shaped: DataFrame, *keep: str) -> DataFrame:
-    """Parsed documents as the typed raw columns plus ``landed_at``, ``reason`` and those in ``keep``.
+def typed_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """Distinct documents as the typed raw columns plus ``landed_at``, ``reason`` and those in ``keep``.
 
     Every document is kept; a malformed one has its ``reason`` set.  Parsing
     once here lets a loader write raw rows and quarantine from one pass.
     """
-    # The sensor object is extracted once; each field is then read from it.
-    fields = [_typed("s", f'$["{src}"]', t).alias(dst) for src, dst, t in SENSOR_FIELDS]
-    return _once(shaped, s=_get("v", "$.sensor")).select(
-        "doc_id", "landed_at", "reason",
-        _typed("v", "$.api_version", "string").alias("api_version"),
-        epoch_to_timestamp(epoch_field("v", "$.time_stamp")).alias("time_stamp"),
-        epoch_to_timestamp(epoch_field("v", "$.data_time_stamp")).alias("data_time_stamp"),
-        *fields, *keep,
-    )
+    return with_shape(docs).select(
+        "doc_id", "landed_at", "reason", _typed("v.api_version", "string").alias("api_version"), "time_stamp", "data_time_stamp",
+        *[_typed(f"s.`{src}`", t).alias(dst) for src, dst, t in SENSOR_FIELDS], *keep,
+    ).dropDuplicates(["doc_id"])
 
 
 FLAT_COLUMNS = tuple(schemas.FLAT_DOCUMENTS.fieldNames())
 
 
-def flatten_parsed(shaped: DataFrame) -> DataFrame:
-    """Flatten well-formed parsed documents into the typed raw columns."""
-    return typed_documents(shaped).where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
-
-
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """One typed raw row per distinct well-formed document."""
-    return flatten_parsed(with_shape(docs))
+    return typed_documents(docs).where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
 
 
 def usable_time_stamp(docs: DataFrame) -> DataFrame:
     """Distinct documents whose body is a JSON object with a time_stamp that gives a moment, with it as ``t``."""
-    p = parsed(docs.dropDuplicates(["doc_id"]))
-    t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
-    return _once(p, t=t, reason=quarantine_reason("v")).select("doc_id", "landed_at", "t", "reason") \
-        .where(epoch_to_timestamp(F.col("t")).isNotNull())
+    return with_shape(docs).select("doc_id", "landed_at", "t", F.col("reason").isNull().alias("well_formed")) \
+        .dropDuplicates(["doc_id"]).where(epoch_to_timestamp(F.col("t")).isNotNull())
 
 
 def scan_documents_window(docs: DataFrame, start, end) -> DataFrame:
@@ -177,14 +161,12 @@ def scan_documents_window(docs: DataFrame, start, end) -> DataFrame:
         docs = docs.where(F.col("landed_date").between(first, last))
     lo = (F.unix_micros(F.lit(start).cast("timestamp")).cast("decimal(38,9)") / 1_000_000)
     hi = (F.unix_micros(F.lit(end).cast("timestamp")).cast("decimal(38,9)") / 1_000_000)
-    p = parsed(docs)
-    t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
-    return p.where((t >= lo) & (t < hi)).select("doc_id", "landed_at", "body")
+    return parsed(docs).where((F.col("t") >= lo) & (F.col("t") < hi)).select("doc_id", "landed_at", "body")
 
 
 def late_documents(docs: DataFrame, grace_seconds: int = 0) -> DataFrame:
     """Well-formed documents that landed at or after their window's end plus ``grace``."""
-    d = usable_time_stamp(docs).where(F.col("reason").isNull())
+    d = usable_time_stamp(docs).where("well_formed")
     ts = epoch_to_timestamp(F.col("t"))
     out = d.select("doc_id", "landed_at", window_start(ts).alias("window_start"))
     out = out.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from aerosift import schemas
 from aerosift.functions.timeparts import utc_date, window_end, window_index, window_start
-from aerosift.sources.documents import epoch_field, epoch_to_timestamp, is_object, parsed
+from aerosift.sources.documents import epoch_to_timestamp, parsed
 from aerosift.sources.tables import read_or_empty
 
 # Failure classes of a poll, checked in this order.
@@ -63,10 +63,8 @@ def land_poll_responses(polls: DataFrame) -> DataFrame:
     ok = (polls.where((F.col("status") == 200) & F.col("body").isNotNull())
           .select("sensor_id", "polled_at", "body")
           .dropDuplicates(["sensor_id", "polled_at", "body"]))
-    shaped = parsed(ok)
-    t = F.when(is_object(F.expr("schema_of_variant(v)")), epoch_field("v", "$.time_stamp"))
-    body_date = utc_date(epoch_to_timestamp(t))
-    return shaped.select(document_id().alias("doc_id"), "sensor_id", "polled_at",
+    body_date = utc_date(epoch_to_timestamp(F.col("t")))
+    return parsed(ok).select(document_id().alias("doc_id"), "sensor_id", "polled_at",
                          F.coalesce(body_date, utc_date("polled_at")).alias("landed_date"), "body")
 
 

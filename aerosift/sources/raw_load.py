@@ -10,7 +10,6 @@ from aerosift import schemas
 from aerosift.functions.timeparts import WINDOW_SECONDS, utc_date, window_start
 from aerosift.sources.documents import (
     FLAT_COLUMNS, epoch_to_timestamp, flatten_documents, quarantine_malformed_documents, typed_documents, usable_time_stamp,
-    with_shape,
 )
 from aerosift.sources.tables import read_or_empty
 
@@ -66,7 +65,7 @@ def append_raw(spark: SparkSession, docs: DataFrame, raw_path: str, quarantine_p
     known_q = read_or_empty(spark, quarantine_path, schemas.QUARANTINE).select("doc_id")
     # Parse each body once for all steps: only typed fields and the reason are kept, not its VARIANT.
     extra = [] if rank_by == "doc_id" else [rank_by]
-    typed = typed_documents(with_shape(docs), *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_documents(docs, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         well_formed = typed.where(F.col("reason").isNull())
         # Copies of a document have one time_stamp, so its raw row can only be in the partition of that date.

@@ -103,3 +103,20 @@ def test_bodies_are_parsed_once(spark):
     for job in (documents.late_documents, documents.flatten_documents, documents.quarantine_malformed_documents):
         plan = job(docs)._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
         assert plan.count("parsejson") == 1
+
+
+def test_copies_are_dropped_without_their_bodies(spark):
+    """Bodies are parsed where they are read: no shuffle or sort carries them."""
+    docs = _docs(spark)
+    for job in (documents.landing_delay_quantiles, documents.flatten_documents, documents.quarantine_malformed_documents):
+        plan = job(docs)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [doc_id" in plan and "first(body" not in plan
+
+
+def test_kinds_of_numbers(spark):
+    """Whole, decimal and very large numbers count as numbers; strings and booleans don't."""
+    # Made-up values of one field.
+    values = {"1": 1.0, "2.5": 2.5, "1e300": 1e300, "12345678901234567890": 1.2345678901234567e19, '"3"': None, "true": None, "null": None}
+    rows = [(v, dt.datetime(2025, 3, 1), f'{{"time_stamp": {T0}, "data_time_stamp": 1, "sensor": {{"pm2.5": {v}}}}}') for v in values]
+    docs = spark.createDataFrame(rows, "doc_id string, landed_at timestamp, body string")
+    assert {r.doc_id: r.pm2_5 for r in documents.flatten_documents(docs).collect()} == values
