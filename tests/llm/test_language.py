@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from aerosift.llm import language
@@ -80,3 +81,11 @@ def test_many_different_ngrams_need_little_memory():
     assert peak < 600e6 and known.tolist() == [True] * 201 + [False] * 2
     for i in (0, 17, 199, 200):
         assert np.allclose(text_vectors([texts[i]])[0][0], together[i], atol=1e-5)
+
+
+def test_large_batches_are_filtered_in_small_ones():
+    """Only some texts of a batch are held with their vectors at once, and none is left out."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500))})
+    slices = list(language._in_slices(iter([batch])))
+    assert max(s.num_rows for s in slices) <= 1000
+    assert pa.Table.from_batches(slices).column("doc_id").to_pylist() == list(range(2500))
