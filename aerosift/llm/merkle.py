@@ -46,6 +46,19 @@ def _siblings(levels: Column, at: Column) -> Column:
     return F.transform(F.slice(levels, 1, F.size(levels) - 1), beside)
 
 
+def _members(layer: DataFrame) -> DataFrame:
+    """The members of a layer's blocks with their siblings ``beside`` them inside the block: ``tree, block, m``.
+
+    The siblings are cut out of the block before its members become rows, as each
+    row would else carry a copy of the whole block.
+    """
+    def cut(member: Column) -> Column:
+        at = (member.place % (1 << BLOCK_LEVELS)).cast("int")
+        return member.withField("beside", _siblings(F.col("levels"), at))
+
+    return layer.select("tree", "block", F.explode(F.transform("members", cut)).alias("m"))
+
+
 def _layers(nodes: DataFrame, scratch: Scratch) -> tuple[list[DataFrame], DataFrame]:
     """Reduce every tree of ``nodes`` (``tree, place, digest``) to its root.
 
@@ -75,10 +88,8 @@ def _paths(layers: list[DataFrame], above: DataFrame) -> DataFrame:
     """
     paths = layers[-1].select("tree", "block").join(above, "tree")
     for layer in reversed(layers[1:]):
-        inside = layer.select("tree", "block", "levels", F.explode(F.transform("members", lambda m: m.place)).alias("place"))
-        paths = inside.join(paths, ["tree", "block"]).select(
-            "tree", F.col("place").alias("block"), F.concat(_siblings(
-                F.col("levels"), (F.col("place") % (1 << BLOCK_LEVELS)).cast("int")), F.col("above")).alias("above"))
+        paths = _members(layer).join(paths, ["tree", "block"]).select(
+            "tree", F.col("m.place").alias("block"), F.concat("m.beside", "above").alias("above"))
     return paths
 
 
@@ -100,11 +111,9 @@ def write_manifest(documents: DataFrame, folder: str, columns: tuple[str, ...] =
     layers, roots = _layers(numbered(leaves, ["tree"], ["key", "digest"], scratch), scratch)
     tops = numbered(roots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["tree"], ["name"], scratch)
     upper, root = _layers(tops, scratch)
-    names = upper[0].select("tree", "block", "levels", F.explode("members").alias("m"))
     whole = root.select("tree", F.array().cast("array<struct<left:string,right:string>>").alias("above"), F.col("digest").alias("root"))
-    above = names.join(_paths(upper, whole.select("tree", "above")), ["tree", "block"]).join(whole.select("tree", "root"), "tree").select(
-        F.col("m.name").alias("tree"), F.col("m.digest").alias("subroot"), "root", F.concat(_siblings(
-            F.col("levels"), (F.col("m.place") % (1 << BLOCK_LEVELS)).cast("int")), F.col("above")).alias("above"))
+    above = _members(upper[0]).join(_paths(upper, whole.select("tree", "above")), ["tree", "block"]).join(whole.select("tree", "root"), "tree").select(
+        F.col("m.name").alias("tree"), F.col("m.digest").alias("subroot"), "root", F.concat("m.beside", "above").alias("above"))
     above = scratch.store(above)
     paths = _paths(layers, above.select("tree", "above"))
     layers[0].join(paths, ["tree", "block"]).join(above.select("tree", "subroot", "root"), "tree").write.parquet(folder)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from aerosift.llm import merkle
+from aerosift.session import Scratch
 
 
 def _hash(*parts):
@@ -70,3 +73,20 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], SCHEMA)
     merkle.write_manifest(docs, f"{tmp_path}/m")
     assert merkle.verify_documents(docs, merkle.read_manifest(spark, f"{tmp_path}/m")).count() == 0
+
+
+def test_paths_join_no_blocks(spark):
+    """Joins on the way to the root get each node's own siblings, not a copy of its whole block for each node."""
+    nodes = spark.range(600).select(F.lit("t").alias("tree"), F.col("id").alias("place"), F.sha2(F.col("id").cast("string"), 256).alias("digest"))
+    layers, roots = merkle._layers(nodes, Scratch(spark, "merkle-test"))
+    assert len(layers) == 2
+    above = roots.select("tree", F.array().cast("array<struct<left:string,right:string>>").alias("above"))
+    plans, joins = [merkle._paths(layers, above)._jdf.queryExecution().optimizedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Join":
+            joins += 1
+            assert not any("levels" in child.output().mkString() for child in children)
+        plans += children
+    assert joins
