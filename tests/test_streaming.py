@@ -133,3 +133,31 @@ def test_tables_stored_as_folders_of_files(spark, sf_tiny, tmp_path):
                    streams.stream_current_city_aqi, streams.stream_window_stats):
         rows = stream(spark, str(tmp_path)).count()
         assert rows and rows == stream(spark, sf_tiny).count(), stream.__name__
+
+
+def test_window_stats_join_knows_the_size_of_a_batch(spark, tmp_path, monkeypatch):
+    """The rows of a micro-batch are joined as a table of their real size, not as one that looks small enough to broadcast."""
+    from aerosift import schemas
+    from aerosift.operators import mart
+
+    # Made-up readings: 20,000 windows of one sensor, and one 20 days later that closes them.
+    made_up = {"record_id": "id", "time_stamp": "timestamp_seconds(if(id = 20000, 37728000, id * 1800))", "sensor_index": "1L", "name": "'n'",
+               "location_type": "0", "latitude": "1.0", "longitude": "2.0", "humidity": "50", "temperature": "60", "confidence": "90",
+               "channel_flags": "0", "pressure": "1000.0 + rand(1)", **{c: "10 * rand(2)" for c in schemas.PARTICLE_COLUMNS}}
+    raw = spark.range(0, 20001, 1, 1).selectExpr(*[
+        f"cast({made_up.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in schemas.RAW_READINGS.fields])
+    raw.write.parquet(f"{tmp_path}/raw")
+    build = BatchBuild(spark.read.parquet(f"{tmp_path}/raw"), spark.createDataFrame(
+        [(1, "Town", "", "AA", 1.0, 2.0)], "place_id bigint, name string, admin1 string, cc string, lat double, lon double"))
+    estimates, assemble = [], mart.assemble_mart
+
+    def watched(stats, *dimensions):
+        if n := stats.count():
+            estimates.append(stats._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / n)
+        return assemble(stats, *dimensions)
+
+    monkeypatch.setattr(mart, "assemble_mart", watched)
+    sensors, locations = build.sensors, build.locations
+    mart_stream.window_stats_stream(spark, f"{tmp_path}/raw", f"{tmp_path}/out", f"{tmp_path}/ckpt", lambda: (sensors, locations))
+    assert mart_stream.read_stream_mart(spark, f"{tmp_path}/out").count() > 0
+    assert estimates and min(estimates) > 20
