@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,16 @@ def test_large_batches_are_filtered_in_small_ones():
     slices = list(language._in_slices(iter([batch])))
     assert max(s.num_rows for s in slices) <= 1000
     assert pa.Table.from_batches(slices).column("doc_id").to_pylist() == list(range(2500))
+
+
+def test_adding_up_ngrams_copies_few_vectors():
+    rng = np.random.default_rng(3)
+    vectors = (rng.integers(0, 2, (2048, language.DIMENSIONS)) * 2 - 1).astype(np.float32)
+    who, what = np.repeat(np.arange(256), 64), np.concatenate([rng.permutation(2048)[:64] for _ in range(256)])
+    counts, sums = rng.integers(1, 9, len(who)).astype(np.float32), np.zeros((256, language.DIMENSIONS), dtype=np.float32)
+    tracemalloc.start()
+    language._add_weighed(sums, vectors, who, what, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < vectors.nbytes / 4
+    assert (sums == [counts[who == i] @ vectors[what[who == i]] for i in range(256)]).all()
