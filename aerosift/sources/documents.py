@@ -1,7 +1,7 @@
 """Landed sensor documents: shape checks, flattening and time-window scans.
 
-Bodies are parsed once with ``try_parse_json`` into a VARIANT, and one cast takes
-all fields of an object out of it, each as a small VARIANT of its own; their kinds
+Bodies are parsed once with ``try_parse_json`` into a VARIANT.  One cast takes the
+fields of the envelope out of it and another one all numbers of the sensor; kinds
 are checked with ``schema_of_variant`` so a numeric string is not a number and a
 JSON null is not a missing key.  Copies of a document are dropped after that, when
 its row is narrow.  All of it runs inside the JVM, no Python per row.
@@ -49,18 +49,32 @@ def is_number(field: str) -> Column:
     return F.coalesce(F.expr(f"left(schema_of_variant({field}), 3)").isin("BIG", "DOU", "DEC"), F.lit(False))
 
 
-def _typed(field: str, spark_type: str) -> Column:
-    """The value of a field as ``spark_type``; null when missing, JSON null or of the wrong kind.
+def _text(field: str) -> Column:
+    """The value of a field that is a string; null when missing, JSON null or of another kind."""
+    return F.when(F.expr(f"schema_of_variant({field})") == "STRING", F.expr(f"try_variant_get({field}, '$', 'string')"))
 
-    Integers accept any JSON number and round it half away from zero.
+
+def _sensor_numbers() -> Column:
+    """The numeric fields of ``v.sensor`` as a struct; null when missing, JSON null or of the wrong kind.
+
+    Integers are decimals, rounded half away from zero.  One cast reads all fields, but it also makes
+    numbers of strings and booleans.  So a sensor with one of those in a numeric
+    field is first reduced to its numbers.
     """
+    types = {src: "double" if t == "double" else "decimal(38,0)" for src, _, t in SENSOR_FIELDS if t != "string"}
+    names = "|".join(src.replace(".", "[.]") for src in types)
+    wrong_kind = F.expr("schema_of_variant(v.sensor)").rlike(f": (STRING|BOOLEAN)(?<=({names})`?: (STRING|BOOLEAN))")
+    numbers = F.expr("to_variant_object(map_filter(try_variant_get(v.sensor, '$', 'map<string, variant>'), "
+                     "(name, value) -> left(schema_of_variant(value), 3) in ('BIG', 'DOU', 'DEC')))")
+    fields = ", ".join(f"`{src}`: {t}" for src, t in types.items())
+    return F.try_variant_get(F.when(wrong_kind, numbers).otherwise(F.col("v.sensor")), "$", f"struct<{fields}>")
+
+
+def _sensor_value(src: str, spark_type: str) -> Column:
+    """A field of the sensor as ``spark_type``; null for an integer out of its range."""
     if spark_type == "string":
-        return F.when(F.expr(f"schema_of_variant({field})") == "STRING", F.expr(f"try_variant_get({field}, '$', 'string')"))
-    if spark_type in ("int", "bigint"):
-        value = F.expr(f"try_cast(round(try_variant_get({field}, '$', 'decimal(38,10)'), 0) as {spark_type})")
-    else:
-        value = F.expr(f"try_variant_get({field}, '$', 'double')")
-    return F.when(is_number(field), value)
+        return _text(f"s.`{src}`")
+    return F.col(f"n.`{src}`") if spark_type == "double" else F.expr(f"try_cast(n.`{src}` as {spark_type})")
 
 
 def parsed(docs: DataFrame) -> DataFrame:
@@ -100,11 +114,11 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 
 
 def with_shape(docs: DataFrame) -> DataFrame:
-    """Parsed documents with both times, the fields of their sensor as ``s`` and ``reason``.
+    """Parsed documents with both times, the text fields of their sensor as ``s`` and ``reason``.
 
     ``reason`` is the first failed shape check, or null for a well-formed document.
     """
-    shaped = _once(parsed(docs), s=F.expr(f"try_variant_get(v.sensor, '$', '{_fields(src for src, _, _ in SENSOR_FIELDS)}')"),
+    shaped = _once(parsed(docs), s=F.expr(f"try_variant_get(v.sensor, '$', '{_fields(src for src, _, t in SENSOR_FIELDS if t == 'string')}')"),
                    time_stamp=epoch_to_timestamp(F.col("t")), data_time_stamp=epoch_to_timestamp(epoch_field("v.data_time_stamp")))
     invalid_json, no_time_stamp, no_data_time_stamp, no_sensor, bad_sensor = map(F.lit, QUARANTINE_REASONS)
     return _once(shaped, reason=F.when(F.col("v").isNull(), invalid_json)
@@ -129,10 +143,11 @@ def typed_documents(docs: DataFrame, *keep: str) -> DataFrame:
     Every document is kept; a malformed one has its ``reason`` set.  Parsing
     once here lets a loader write raw rows and quarantine from one pass.
     """
-    return with_shape(docs).select(
-        "doc_id", "landed_at", "reason", _typed("v.api_version", "string").alias("api_version"), "time_stamp", "data_time_stamp",
-        *[_typed(f"s.`{src}`", t).alias(dst) for src, dst, t in SENSOR_FIELDS], *keep,
-    ).dropDuplicates(["doc_id"])
+    row = F.struct(
+        "landed_at", "reason", _text("v.api_version").alias("api_version"), "time_stamp", "data_time_stamp",
+        *[_sensor_value(src, t).alias(dst) for src, dst, t in SENSOR_FIELDS], *keep)
+    # Copies are dropped with the row as one value, which takes Spark less time than one for each column.
+    return _once(with_shape(docs), n=_sensor_numbers()).groupBy("doc_id").agg(F.first(row).alias("row")).select("doc_id", "row.*")
 
 
 FLAT_COLUMNS = tuple(schemas.FLAT_DOCUMENTS.fieldNames())

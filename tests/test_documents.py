@@ -120,3 +120,12 @@ def test_kinds_of_numbers(spark):
     rows = [(v, dt.datetime(2025, 3, 1), f'{{"time_stamp": {T0}, "data_time_stamp": 1, "sensor": {{"pm2.5": {v}}}}}') for v in values]
     docs = spark.createDataFrame(rows, "doc_id string, landed_at timestamp, body string")
     assert {r.doc_id: r.pm2_5 for r in documents.flatten_documents(docs).collect()} == values
+
+
+def test_integers_are_rounded_once(spark):
+    """A number just under a half is rounded down, and a field of the wrong kind leaves the others as they are."""
+    # Made-up readings.
+    rows = [(str(i), dt.datetime(2025, 3, 1), f'{{"time_stamp": {T0}, "data_time_stamp": 1, "sensor": {{{fields}}}}}') for i, fields in enumerate([
+        '"humidity": 45.499999999999, "pressure": 1.5', '"humidity": -45.5, "pressure": "1.5"', '"humidity": true, "pressure": 2'])]
+    flat = documents.flatten_documents(spark.createDataFrame(rows, "doc_id string, landed_at timestamp, body string"))
+    assert {r.doc_id: (r.humidity, r.pressure) for r in flat.collect()} == {"0": (45, 1.5), "1": (-46, None), "2": (None, 2.0)}
